@@ -255,3 +255,9 @@ SELECT '"' || replace(sku, '"', '""') || '","' || CAST(qty AS VARCHAR) || '","'
        || '","' || replace(REM, '"', '""') || '","' || replace(REM2, '"', '""') || '","'
        || replace(coalesce(season, ''), '"', '""') || '"' AS line
 FROM feed""")
+
+FEED_ROUNDTRIP_SQL = _with(*_LEGACY_INPUTS, *_FEED_PARTS, _feed(True), select="""
+SELECT coalesce(sku, '') AS sku, qty, is_in_stock, coalesce(sort_date, '') AS sort_date,
+       coalesce(ean, '') AS ean, price, coalesce(REM, '') AS REM, coalesce(REM2, '') AS REM2,
+       coalesce(season, '') AS season
+FROM feed""")
