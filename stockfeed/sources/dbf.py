@@ -32,6 +32,10 @@ BRANCH_STOCK_FIELDS = T.StructType(
 # Largest number of files whose layouts are broadcast to the record decoding.
 MAX_BROADCAST_FILES = 1_000_000
 
+class MissingFieldError(ValueError):
+    """A file lacks a declared field."""
+
+
 # Longest header: 32 bytes, 255 field descriptors of 32 bytes, the terminator.
 MAX_HEADER_BYTES = 32 + 32 * 255 + 1
 

@@ -8,8 +8,10 @@ its position in the split: splits are read one by one in a task, so positions in
 split are consecutive row ids, and the offsets come from one count per split. No file has
 to be read by one task.
 
-The reader drops an empty token after a final tab. Such a file is recognised by size:
-its tokens' bytes plus one tab per token fill the whole file, and the token is restored.
+The reader drops an empty token after a final tab. Such a file is recognised by size: its
+tokens' bytes plus one tab per token fill the whole file, and the empty last token is
+restored. Spark's file listing skips zero-byte files, so an export whose whole body is
+empty gives no token.
 """
 
 from __future__ import annotations
@@ -36,8 +38,7 @@ def scan_export_files(spark: SparkSession, path: str) -> DataFrame:
     tokens = (raw.join(splits.select("file", "block", "_first", "_offset"), ["file", "block"])
               .select("file", (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).alias("token_no"),
                       "token"))
-    per_file = splits.groupBy("file", "size").agg(
-        F.sum("_n").alias("n"), F.sum("_bytes").alias("bytes"))
+    per_file = splits.groupBy("file", "size").agg(F.sum("_n").alias("n"), F.sum("_bytes").alias("bytes"))
     trailing = (per_file.where(F.col("bytes") + F.col("n") == F.col("size"))
                 .select("file", (F.col("n") + 1).alias("token_no"), F.lit("").alias("token")))
     export_id = F.regexp_extract(F.element_at(F.split("file", "/"), -1), "^([^.]+)", 1).cast("bigint")
