@@ -19,7 +19,6 @@ from stockfeed.functions.codes import size_sku, slot_suffix
 from stockfeed.functions.dates import season_sort_date
 from stockfeed.functions.stock import net_quantity, size_in_stock
 from stockfeed.operators.dimensions import barcode_lookup, remark_names
-from stockfeed.operators.distribution import bounded_broadcast
 from stockfeed.schemas import FEED_COLUMNS, GROUP_KEY, LY_COLUMNS, QTY_COLUMNS
 from stockfeed.settings import PARENT_SLOT, SIZE_SLOTS, FeedSettings
 
@@ -104,11 +103,11 @@ def _line_slots(legacy: bool) -> Column:
     return F.array(*entries)
 
 
-def attach_remarks(groups: DataFrame, remarks: DataFrame, legacy: bool, broadcast_rows: int) -> DataFrame:
+def attach_remarks(groups: DataFrame, remarks: DataFrame, legacy: bool) -> DataFrame:
     """Add rem_name and rem2_name: names of the group's remark ids, '' when unknown."""
-    first = bounded_broadcast(remark_names(remarks, FIRST_REMARK_FAMILY), broadcast_rows)
+    first = remark_names(remarks, FIRST_REMARK_FAMILY)
     second_family = FIRST_REMARK_FAMILY if legacy else SECOND_REMARK_FAMILY
-    second = bounded_broadcast(remark_names(remarks, second_family), broadcast_rows)
+    second = remark_names(remarks, second_family)
     g = groups.withColumn("_rem_id", F.coalesce("REM", F.lit(""))).withColumn(
         "_rem2_id", F.coalesce("REM2", F.lit("")))
     g = g.join(first.select(F.col("id").alias("_rem_id"), F.col("name").alias("rem_name")),
@@ -153,7 +152,7 @@ def expand_feed(groups: DataFrame, barcodes: DataFrame, remarks: DataFrame,
     """
     legacy = settings.legacy
     g = groups.where(feed_ready(legacy))
-    g = attach_remarks(g, remarks, legacy, settings.broadcast_rows)
+    g = attach_remarks(g, remarks, legacy)
     parent_sku = (F.when(_has_slots(), F.col("new_style")).otherwise(F.lit(""))
                   if legacy else F.col("new_style"))
     g = g.select(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockfeed.functions.codes import code_key
-from stockfeed.operators.distribution import bounded_broadcast, running_total
+from stockfeed.operators.distribution import running_total
 
 # Line numbers per block of the running tab count.
 LINE_BLOCK = 100_000
@@ -26,9 +26,6 @@ LINE_BLOCK = 100_000
 # Length of a style code, the first characters of a SKU.
 STYLE_CODE_LENGTH = 6
 
-# Largest number of exports whose bounds are broadcast to the line scan.
-MAX_BROADCAST_EXPORTS = 1_000_000
-
 TAB = "\t"
 LF = "\n"
 
@@ -64,7 +61,7 @@ def web_style_codes(web_export: DataFrame, body_start_line: int | None = None) -
     found, stays found when more lines land, because more lines only add line feeds.
     """
     lines = export_lines(web_export).withColumn("tabs", _tab_count(F.col("line")))
-    bounds = bounded_broadcast(export_bounds(lines).drop("fetched_at"), MAX_BROADCAST_EXPORTS)
+    bounds = export_bounds(lines).drop("fetched_at")
     counted = running_total(lines, ["export_id"], "line_no", "tabs", "tabs_through", LINE_BLOCK)
     segments = (counted.join(bounds, "export_id")
                 .select("export_id", "line_no", "first_line", "last_line", "tabs",

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from stockfeed.functions.codes import code_key, lenient_key
 from stockfeed.operators.dimensions import colour_dimension
-from stockfeed.operators.distribution import bounded_broadcast
 from stockfeed.schemas import (GROSS_COLUMNS, GROUP_KEY, LY_COLUMNS, QTY_COLUMNS,
                                RESERVED_COLUMNS)
 
@@ -48,10 +47,9 @@ def stock_style_join(stock: DataFrame, styles: DataFrame) -> DataFrame:
         *GROSS_COLUMNS, *RESERVED_COLUMNS)
 
 
-def stock_colour_join(stock: DataFrame, lookups: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
+def stock_colour_join(stock: DataFrame, lookups: DataFrame) -> DataFrame:
     """Every stock row paired with every colour row of its colour code (inner join)."""
-    colours = bounded_broadcast(
-        colour_dimension(lookups).withColumnRenamed("code", "_k"), broadcast_rows)
+    colours = colour_dimension(lookups).withColumnRenamed("code", "_k")
     return stock.withColumn("_k", code_key("COLOUR")).join(colours, "_k").select(
         "REF", "COLOUR", "BRANCH", "landed_at", "F7", "colour_name",
         *GROSS_COLUMNS, *RESERVED_COLUMNS)
@@ -79,8 +77,7 @@ def _copies(df: DataFrame, keys: Sequence[str | Column], name: str, count_copies
 
 
 def stock_rollup(stock: DataFrame, styles: DataFrame, lookups: DataFrame, whitelist: DataFrame,
-                 branches: Sequence[str], mode: str = LEGACY,
-                 broadcast_rows: int = 2_000_000) -> DataFrame:
+                 branches: Sequence[str], mode: str = LEGACY) -> DataFrame:
     """Sum gross and reserved stock of the selling branches per style-colour group.
 
     One row per (new_style, REF, LASTDELV, SELL, REM, REM2, USER1) with qty1..qty13 and
@@ -103,7 +100,7 @@ def stock_rollup(stock: DataFrame, styles: DataFrame, lookups: DataFrame, whitel
 
     colours = colour_dimension(lookups, lenient=lenient).select(
         (F.upper("code") if lenient else F.col("code")).alias("_col"), "F7")
-    colours = bounded_broadcast(_copies(colours, ["_col", "F7"], "_c", multiply), broadcast_rows)
+    colours = _copies(colours, ["_col", "F7"], "_c", multiply)
 
     headers = styles.select(key("REF").alias("_ref"), "REF", *HEADER_COLUMNS).where(
         F.col("_ref").isNotNull())

@@ -15,7 +15,6 @@ from stockfeed.functions.codes import code_key
 from stockfeed.functions.text import strip_line_endings
 from stockfeed.operators import listing
 from stockfeed.operators.dimensions import colour_dimension
-from stockfeed.operators.distribution import bounded_broadcast
 from stockfeed.operators.rollup import selling_branch_stock
 from stockfeed.plans import feed as fp
 from stockfeed.schemas import FEED_COLUMNS, GROSS_COLUMNS
@@ -27,10 +26,6 @@ DEFAULT = FeedSettings()
 # Cutoff of the feed delta when none is given: the middle of the twelve weeks of data.
 DEFAULT_CUTOFF = "2026-03-16 00:00:00"
 
-# Largest number of exports held in a broadcast lookup.
-MAX_BROADCAST_EXPORTS = 1_000_000
-
-
 def _gross_units() -> F.Column:
     return reduce(lambda a, b: a + b,
                   [F.coalesce(F.col(q).cast("bigint"), F.lit(0).cast("bigint")) for q in GROSS_COLUMNS])
@@ -74,8 +69,7 @@ def unlisted_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unknown_colour_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selling-branch stock whose colour code has no colour row (NULL colour included)."""
     t = Tables(spark, tables_dir)
-    codes = bounded_broadcast(colour_dimension(t.lookups).select(F.col("code").alias("_c")).distinct(),
-                              DEFAULT.broadcast_rows)
+    codes = colour_dimension(t.lookups).select(F.col("code").alias("_c")).distinct()
     stock = selling_branch_stock(t.branch_stock, DEFAULT.branches).withColumn("_c", code_key("COLOUR"))
     rows = stock.join(codes, "_c", "left_anti")
     return rows.groupBy(F.col("_c").alias("COLOUR")).agg(
@@ -153,7 +147,7 @@ def feed_delta(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOF
 
 def _export_times(t: Tables) -> DataFrame:
     times = t.web_export.groupBy("export_id").agg(F.max("fetched_at").alias("fetched_at"))
-    return bounded_broadcast(times, MAX_BROADCAST_EXPORTS)
+    return times
 
 
 def style_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,7 +232,6 @@ def export_style_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One row per export: ordering the exports is small next to their lines.
     order = Window.orderBy("fetched_at", "export_id")
     chain = times.withColumn("prev_id", F.lag("export_id").over(order))
-    chain = bounded_broadcast(chain, MAX_BROADCAST_EXPORTS)
     cur = held.join(chain.select("export_id", "prev_id"), "export_id")
     prev_sets = held.select(F.col("export_id").alias("prev_id"), "SKU")
     added = (cur.join(prev_sets, ["prev_id", "SKU"], "left_anti")

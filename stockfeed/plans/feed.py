@@ -42,7 +42,7 @@ def rollup(tables: Tables, settings: FeedSettings, whitelist: DataFrame | None =
     if whitelist is None:
         whitelist = grown_whitelist(tables, legacy=mode != CORRECTED)
     return stock_rollup(tables.branch_stock, tables.styles, tables.lookups, whitelist,
-                        settings.branches, mode, settings.broadcast_rows)
+                        settings.branches, mode)
 
 
 def feed_rows(tables: Tables, settings: FeedSettings, groups: DataFrame | None = None,

@@ -22,8 +22,6 @@ class FeedSettings:
                 flag, second remark looked up in the first family, empty and bare SKUs,
                 sums multiplied by repeated dimension rows); False fixes all of them
     strict      fail the run instead of quarantining groups without a delivery date
-    broadcast_rows  largest row count of a lookup table that is broadcast to every task;
-                larger tables are joined by shuffle
     escape_quotes  double quotes inside values in feed files; None means "when not
                 legacy", since the original feed copied them unescaped
     """
@@ -33,7 +31,6 @@ class FeedSettings:
     chunk_size: int = 5000
     legacy: bool = True
     strict: bool = False
-    broadcast_rows: int = 2_000_000
     escape_quotes: bool | None = None
 
     @property

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockfeed.operators.distribution import bounded_broadcast
 from stockfeed.schemas import GROSS_COLUMNS, RESERVED_COLUMNS
 
 ENCODING = "ISO-8859-1"
@@ -29,9 +28,6 @@ BRANCH_STOCK_FIELDS = T.StructType(
     [T.StructField(c, T.StringType()) for c in ["REF", "COLOUR", "BRANCH"]]
     + [T.StructField(c, T.IntegerType()) for c in [*GROSS_COLUMNS, *RESERVED_COLUMNS]])
 
-# Largest number of files whose layouts are broadcast to the record decoding.
-MAX_BROADCAST_FILES = 1_000_000
-
 class MissingFieldError(ValueError):
     """A file lacks a declared field."""
 
@@ -123,8 +119,7 @@ def _value(f: T.StructField) -> Column:
     return F.trim(raw).try_cast(f.dataType).alias(f.name)
 
 
-def read_dbf(spark: SparkSession, path: str, schema: T.StructType = BRANCH_STOCK_FIELDS,
-             broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
+def read_dbf(spark: SparkSession, path: str, schema: T.StructType = BRANCH_STOCK_FIELDS) -> DataFrame:
     """Records of every dBASE III file under ``path`` (a folder or glob), deleted ones
     skipped: ``file`` (file name), ``row_no`` (1-based record position in its file) and the
     declared columns. A file without a declared field fails the read."""
@@ -132,7 +127,7 @@ def read_dbf(spark: SparkSession, path: str, schema: T.StructType = BRANCH_STOCK
     check_fields(files, schema)
     records = (_headers(files).select("file", F.posexplode(F.expr(_SLICES)).alias("pos", "record"))
                .where(F.substring("record", 1, 1) != F.lit(DELETED_FLAG)))
-    layouts = bounded_broadcast(_layout_columns(files, schema), broadcast_files)
+    layouts = _layout_columns(files, schema)
     return records.join(layouts, "file").select(
         "file", (F.col("pos") + 1).cast("bigint").alias("row_no"), *[_value(f) for f in schema.fields])
 
