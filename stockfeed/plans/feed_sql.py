@@ -261,3 +261,85 @@ SELECT coalesce(sku, '') AS sku, qty, is_in_stock, coalesce(sort_date, '') AS so
        coalesce(ean, '') AS ean, price, coalesce(REM, '') AS REM, coalesce(REM2, '') AS REM2,
        coalesce(season, '') AS season
 FROM feed""")
+
+_STOCK_QTY = ", ".join([f"b.Q{10 + i}" for i in SLOTS] + [f"b.LY{10 + i}" for i in SLOTS])
+
+BRANCH_FILTER_SQL = "SELECT * FROM branch_stock WHERE rtrim(BRANCH) IN ('A', 'G')"
+
+COLOUR_DIMENSION_SQL = _with(COLOUR, select="SELECT code, colour_name, F7 FROM colour")
+
+VALID_BARCODES_SQL = "SELECT * FROM barcodes WHERE EAN_CODE IS NOT NULL"
+
+REMARK_FAMILY_SQL = """
+SELECT row_no, coalesce(Name, '') AS name, coalesce(Id, '') AS id, coalesce(Property, '') AS property,
+       'REM1' AS family
+FROM remarks WHERE REM = 'REM1'"""
+
+FIRST_REMARK_PER_ID_SQL = """
+SELECT family, id, name, row_no FROM (
+  SELECT REM AS family, coalesce(Id, '') AS id, Name AS name, row_no,
+         row_number() OVER (PARTITION BY REM, coalesce(Id, '') ORDER BY row_no) AS rn
+  FROM remarks)
+WHERE rn = 1"""
+
+BARCODE_LOOKUP_SQL = _with(BARCODE_FIRST, select="SELECT sku, ean FROM barcode_first")
+
+REMARK_LOOKUP_SQL = _with(_remark_names("rem1", "REM1"), select="""
+SELECT i.rem_id, coalesce(r.name, '') AS name
+FROM (SELECT DISTINCT coalesce(REM, '') AS rem_id FROM styles) i LEFT JOIN rem1 r ON r.id = i.rem_id""")
+
+REMARK2_LOOKUP_SQL = _with(_remark_names("rem1", "REM1"), select="""
+SELECT i.rem2_id, coalesce(r.name, '') AS name
+FROM (SELECT DISTINCT coalesce(REM2, '') AS rem2_id FROM styles) i LEFT JOIN rem1 r ON r.id = i.rem2_id""")
+
+SEASON_SORT_DATE_SQL = """
+SELECT REF, LASTDELV, USER1,
+       strftime(CASE WHEN lower(USER1) = 's19' THEN LASTDELV + INTERVAL 1 YEAR ELSE LASTDELV END, '%Y/%m/%d')
+         AS sort_date
+FROM styles WHERE LASTDELV IS NOT NULL"""
+
+STRIP_LINE_ENDINGS_SQL = """
+SELECT row_no, replace(replace(replace(replace(EAN_CODE, chr(13), ''), chr(10), ''), chr(8232), ''),
+                       chr(8233), '') AS ean_clean
+FROM barcodes"""
+
+PRICE_TEXT_SQL = """
+SELECT REF, SELL,
+       coalesce(regexp_replace(regexp_replace(CAST(SELL AS VARCHAR), '(\\.[0-9]*?)0+$', '\\1'), '\\.$', ''), '')
+         AS price_text
+FROM styles"""
+
+STOCK_STYLE_JOIN_SQL = f"""
+SELECT rtrim(b.REF) AS REF, b.COLOUR, b.BRANCH, b.landed_at, s.LASTDELV, s.SELL, s.REM, s.REM2, s.USER1,
+       {_STOCK_QTY}
+FROM branch_stock b JOIN styles s ON rtrim(b.REF) = rtrim(s.REF)"""
+
+STOCK_COLOUR_JOIN_SQL = _with(COLOUR, select=f"""
+SELECT b.REF, b.COLOUR, b.BRANCH, b.landed_at, c.F7, c.colour_name, {_STOCK_QTY}
+FROM branch_stock b JOIN colour c ON rtrim(b.COLOUR) = c.code""")
+
+LISTED_STOCK_SQL = f"""
+SELECT b.REF, b.COLOUR, b.BRANCH, b.landed_at, {_STOCK_QTY}
+FROM branch_stock b JOIN listed_styles l ON rtrim(b.REF) = rtrim(l.SKU)"""
+
+WEB_EXPORT_REJECTS_SQL = _with(LINES, select="""
+SELECT export_id, line_no, reason, line FROM (
+  SELECT export_id, line_no, line,
+         CASE WHEN line_no = 0 THEN 'header'
+              WHEN strpos(text, chr(9)) = 0 THEN 'no_tab'
+              WHEN length(rtrim(string_split(text, chr(9))[-1])) < 6 THEN 'short_sku' END AS reason
+  FROM (SELECT *, CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
+        FROM lines))
+WHERE reason IS NOT NULL""")
+
+LENIENT_KEY_MATCH_SQL = _with(LINES, BODY_TOKENS, LEGACY_CODES, NEW_STYLES, WHITELIST, f"""rollup AS (
+  SELECT rtrim(s.REF) || c.F7 AS new_style, s.REF, s.LASTDELV, s.SELL, s.REM, s.REM2, s.USER1,
+    {_QTY_SUMS}
+  FROM branch_stock b
+  JOIN styles s ON upper(rtrim(b.REF)) = upper(rtrim(s.REF))
+  JOIN (SELECT right(rtrim(KEY), 3) AS code, F7 FROM lookups WHERE starts_with(upper(rtrim(KEY)), 'COL')) c
+    ON upper(rtrim(b.COLOUR)) = upper(c.code)
+  JOIN whitelist w ON upper(rtrim(b.REF)) = upper(rtrim(w.SKU))
+  WHERE upper(rtrim(b.BRANCH)) IN ('A', 'G')
+  GROUP BY rtrim(s.REF) || c.F7, s.REF, s.LASTDELV, s.SELL, s.REM, s.REM2, s.USER1)""",
+                              select="SELECT * FROM rollup")

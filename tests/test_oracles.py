@@ -61,6 +61,22 @@ CASES = [
     ("product_copy_coverage", audits.product_copy_coverage, audits_sql.PRODUCT_COPY_COVERAGE_SQL),
     ("listed_without_stock", audits.listed_without_stock, audits_sql.LISTED_WITHOUT_STOCK_SQL),
     ("export_style_churn", audits.export_style_churn, audits_sql.EXPORT_STYLE_CHURN_SQL),
+    ("branch_filter", parts.branch_filter, feed_sql.BRANCH_FILTER_SQL),
+    ("colour_dimension", parts.colour_dimension, feed_sql.COLOUR_DIMENSION_SQL),
+    ("valid_barcodes", parts.valid_barcodes, feed_sql.VALID_BARCODES_SQL),
+    ("remark_family", parts.remark_family, feed_sql.REMARK_FAMILY_SQL),
+    ("first_remark_per_id", parts.first_remark_per_id, feed_sql.FIRST_REMARK_PER_ID_SQL),
+    ("barcode_lookup", parts.barcode_lookup, feed_sql.BARCODE_LOOKUP_SQL),
+    ("remark_lookup", parts.remark_lookup, feed_sql.REMARK_LOOKUP_SQL),
+    ("remark2_lookup", parts.remark2_lookup, feed_sql.REMARK2_LOOKUP_SQL),
+    ("season_sort_date", parts.season_sort_date_job, feed_sql.SEASON_SORT_DATE_SQL),
+    ("strip_line_endings", parts.strip_line_endings, feed_sql.STRIP_LINE_ENDINGS_SQL),
+    ("price_text", parts.price_text, feed_sql.PRICE_TEXT_SQL),
+    ("stock_style_join", parts.stock_style_join, feed_sql.STOCK_STYLE_JOIN_SQL),
+    ("stock_colour_join", parts.stock_colour_join, feed_sql.STOCK_COLOUR_JOIN_SQL),
+    ("listed_stock", parts.listed_stock, feed_sql.LISTED_STOCK_SQL),
+    ("web_export_rejects", parts.web_export_rejects, feed_sql.WEB_EXPORT_REJECTS_SQL),
+    ("lenient_key_match", parts.lenient_key_match, feed_sql.LENIENT_KEY_MATCH_SQL),
 ]
 
 
@@ -74,7 +90,8 @@ def test_query_matches_reference_sql(spark, tables_dir, name, query, sql):
 
 @pytest.mark.parametrize("name,query,sql", [c for c in CASES if c[0] in {
     "stock_feed", "stock_feed_corrected", "stock_rollup", "web_style_codes", "new_styles",
-    "unknown_colour_stock", "shared_barcodes", "duplicate_dimension_keys"}])
+    "unknown_colour_stock", "shared_barcodes", "duplicate_dimension_keys", "lenient_key_match",
+    "barcode_lookup", "first_remark_per_id", "web_export_rejects"}])
 def test_dirty_tables_match_reference_sql(spark, odd_dir, name, query, sql):
     """The same on the small copy with NULLs, repeated rows and repeated keys."""
     got = query(spark, odd_dir)
