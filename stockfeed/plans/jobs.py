@@ -95,15 +95,13 @@ def _synced(spark: SparkSession, tables_dir: str, name: str, legacy: bool) -> Da
     tables = Tables(spark, tables_dir)
     store = WhitelistStore(spark, work_path(spark, name))
     store.seed(tables.listed_styles)
-    codes = fp.export_codes(tables, legacy)
-    store.sync(codes)
-    store.sync(codes)
+    store.sync(fp.export_codes(tables, legacy))
     return whitelist_rows(store.read())
 
 
 def whitelist_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert-if-absent sync of the export's styles (legacy reading) into the whitelist
-    table, run twice to show a rerun adds nothing; returns the table, one row per SKU."""
+    table; returns the table, one row per SKU. A rerun on the same input adds nothing."""
     return _synced(spark, tables_dir, "whitelist_sync", legacy=True)
 
 
