@@ -14,6 +14,7 @@ sums are computed here without multiplying rows:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +33,16 @@ LENIENT = "lenient"
 
 
 def selling_branch_stock(stock: DataFrame, branches: Sequence[str], lenient: bool = False) -> DataFrame:
-    """Stock rows of the selling branches; BRANCH compares after trailing-blank removal."""
+    """Stock rows of the selling branches; BRANCH compares after trailing-blank removal.
+
+    The exact test needs ``rtrim``, which a Parquet scan cannot evaluate, so a prefix test
+    that every match passes goes first: Spark pushes ``startswith`` into the scan (row
+    groups and partitions of other branches are skipped), then the exact test runs.
+    """
     if lenient:
         return stock.where(lenient_key("BRANCH").isin([b.upper() for b in branches]))
-    return stock.where(code_key("BRANCH").isin(list(branches)))
+    prefix = reduce(lambda a, b: a | b, [F.col("BRANCH").startswith(b) for b in branches])
+    return stock.where(prefix).where(code_key("BRANCH").isin(list(branches)))
 
 
 def stock_style_join(stock: DataFrame, styles: DataFrame) -> DataFrame:
