@@ -68,23 +68,40 @@ def listed_stock(stock: DataFrame, listed: DataFrame) -> DataFrame:
     return stock.withColumn("_k", code_key("REF")).join(w, "_k").select(*STOCK_COLUMNS)
 
 
-def _per_colour_sums(stock: DataFrame, key) -> DataFrame:
+SUM_COLUMNS = [f"_q{i}" for i in range(1, len(GROSS_COLUMNS) + 1)] + \
+    [f"_l{i}" for i in range(1, len(RESERVED_COLUMNS) + 1)]
+
+
+def per_colour_sums(stock: DataFrame, branches: Sequence[str], lenient: bool = False) -> DataFrame:
+    """Selling-branch stock summed per (style key ``_ref``, colour key ``_col``): ``_q1``..
+    ``_q13`` and ``_l1``..``_l13``; a slot summed over NULLs only stays NULL.
+
+    The sums are additive: sums of several stock drops, summed again with
+    ``merge_colour_sums``, equal the sums of all their rows."""
+    key = lenient_key if lenient else code_key
     sums = ([F.sum(g).alias(f"_q{i}") for i, g in enumerate(GROSS_COLUMNS, 1)]
             + [F.sum(r).alias(f"_l{i}") for i, r in enumerate(RESERVED_COLUMNS, 1)])
-    return (stock.select(key("REF").alias("_ref"), key("COLOUR").alias("_col"),
-                         *GROSS_COLUMNS, *RESERVED_COLUMNS)
+    return (selling_branch_stock(stock, branches, lenient)
+            .select(key("REF").alias("_ref"), key("COLOUR").alias("_col"),
+                    *GROSS_COLUMNS, *RESERVED_COLUMNS)
             .where(F.col("_ref").isNotNull() & F.col("_col").isNotNull())
             .groupBy("_ref", "_col").agg(*sums))
 
 
+def merge_colour_sums(partials: DataFrame) -> DataFrame:
+    """Combine per-colour sums of several stock drops into one row per (style, colour)."""
+    return partials.groupBy("_ref", "_col").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
+
+
 def _copies(df: DataFrame, keys: Sequence[str | Column], name: str, count_copies: bool) -> DataFrame:
     if count_copies:
         return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
     return df.select(*keys).distinct().withColumn(name, F.lit(1).cast("bigint"))
 
 
-def stock_rollup(stock: DataFrame, styles: DataFrame, lookups: DataFrame, whitelist: DataFrame,
-                 branches: Sequence[str], mode: str = LEGACY) -> DataFrame:
+def stock_rollup(stock: DataFrame | None, styles: DataFrame, lookups: DataFrame, whitelist: DataFrame,
+                 branches: Sequence[str], mode: str = LEGACY,
+                 colour_sums: DataFrame | None = None) -> DataFrame:
     """Sum gross and reserved stock of the selling branches per style-colour group.
 
     One row per (new_style, REF, LASTDELV, SELL, REM, REM2, USER1) with qty1..qty13 and
@@ -95,12 +112,15 @@ def stock_rollup(stock: DataFrame, styles: DataFrame, lookups: DataFrame, whitel
     corrected  the whitelist only filters; repeated header rows and (code, F7) colour
                rows count once
     lenient    as legacy, with every code matched ignoring case and trailing blanks
+
+    ``colour_sums`` (from ``per_colour_sums``) replaces ``stock`` when the stock has been
+    summed per colour already, for example drop by drop in a stream.
     """
     lenient = mode == LENIENT
     multiply = mode != CORRECTED
     key = lenient_key if lenient else code_key
 
-    per_colour = _per_colour_sums(selling_branch_stock(stock, branches, lenient), key)
+    per_colour = colour_sums if colour_sums is not None else per_colour_sums(stock, branches, lenient)
 
     listed = whitelist.select(key("SKU").alias("_ref")).where(F.col("_ref").isNotNull())
     listed = _copies(listed, ["_ref"], "_w", multiply)

@@ -36,13 +36,15 @@ def grown_whitelist(tables: Tables, legacy: bool = True) -> DataFrame:
 
 
 def rollup(tables: Tables, settings: FeedSettings, whitelist: DataFrame | None = None,
-           mode: str | None = None) -> DataFrame:
-    """Rolled-up groups with the whitelist grown from the export (or the one given)."""
+           mode: str | None = None, colour_sums: DataFrame | None = None) -> DataFrame:
+    """Rolled-up groups with the whitelist grown from the export (or the one given).
+    ``colour_sums`` are stock sums per colour computed already (see ``per_colour_sums``)."""
     mode = mode or (LEGACY if settings.legacy else CORRECTED)
     if whitelist is None:
         whitelist = grown_whitelist(tables, legacy=mode != CORRECTED)
-    return stock_rollup(tables.branch_stock, tables.styles, tables.lookups, whitelist,
-                        settings.branches, mode)
+    stock = None if colour_sums is not None else tables.branch_stock
+    return stock_rollup(stock, tables.styles, tables.lookups, whitelist,
+                        settings.branches, mode, colour_sums)
 
 
 def feed_rows(tables: Tables, settings: FeedSettings, groups: DataFrame | None = None,

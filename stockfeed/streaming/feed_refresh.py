@@ -3,8 +3,11 @@
 Each table is read as a file stream; every micro-batch is landed exactly once, then the
 feed job runs over everything landed so far (plus the static tables), syncs the whitelist
 before its rollup and publishes a new version. Readers keep the previous version until the
-new one is complete. Stock drops are snapshots, not deltas, so every refresh rolls up all
-landed stock instead of adding batch sums to a running total.
+new one is complete.
+
+A stock batch is landed as its selling-branch sums per (style, colour), not as raw rows:
+the sums are additive, so a refresh re-aggregates the small per-batch sums of all landed
+drops instead of rescanning every landed stock row.
 """
 
 from __future__ import annotations
@@ -12,15 +15,21 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stockfeed.operators.listing import web_style_codes, web_style_codes_corrected
+from stockfeed.operators.rollup import SUM_COLUMNS, merge_colour_sums, per_colour_sums
 from stockfeed.plans.run import current_feed, run_feed
 from stockfeed.session import work_path
 from stockfeed.settings import FeedSettings
 from stockfeed.sources.tables import Tables
 from stockfeed.streaming.landing import LandingZone, single_file_glob, table_stream
 
+COLOUR_SUMS = T.StructType(
+    [T.StructField("_ref", T.StringType()), T.StructField("_col", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in SUM_COLUMNS])
+
 
 class FeedRefresher:
     """Landed stock and export lines under ``root``, and the feed published from them."""
@@ -31,7 +40,7 @@ class FeedRefresher:
         self.tables = tables
         self.root = root.rstrip("/")
         self.settings = settings
-        self.stock = LandingZone(spark, self.root, "branch_stock")
+        self.stock = LandingZone(spark, self.root, "branch_stock_sums", COLOUR_SUMS)
         self.lines = LandingZone(spark, self.root, "web_export")
         self._lock = threading.Lock()
 
@@ -39,14 +48,17 @@ class FeedRefresher:
         """Run the feed job over everything landed so far and publish it."""
         with self._lock:
             lines = self.lines.read()
-            tables = self.tables.replace(branch_stock=self.stock.read(), web_export=lines)
+            tables = self.tables.replace(web_export=lines)
             codes = (web_style_codes(lines, body_start_line=0) if self.settings.legacy
                      else web_style_codes_corrected(lines))
             run_feed(self.spark, tables, self.root, self.settings,
-                     whitelist_path=f"{self.root}/whitelist", codes=codes)
+                     whitelist_path=f"{self.root}/whitelist", codes=codes,
+                     colour_sums=merge_colour_sums(self.stock.read()))
 
     def _on(self, zone: LandingZone):
         def on_batch(batch: DataFrame, batch_id: int) -> None:
+            if zone is self.stock:
+                batch = per_colour_sums(batch, self.settings.branches).select(*COLOUR_SUMS.fieldNames())
             zone.land(batch, batch_id)
             self.refresh()
         return on_batch

@@ -42,11 +42,11 @@ def single_file_glob(tables_dir: str, name: str) -> str:
 class LandingZone:
     """Landed micro-batches of one table under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType | None = None):
         self.spark = spark
         self.name = name
         self.root = f"{root.rstrip('/')}/{name}"
-        self.schema = TABLES[name]
+        self.schema = schema if schema is not None else TABLES[name]
 
     @property
     def log_path(self) -> str:
