@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the audits and reports, over the shop tables
+"""Expected-result SQL (DuckDB dialect) for the audits and reports, over the shop tables
 registered as views under their own names."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed and its parts, over the shop tables
+"""Expected-result SQL (DuckDB dialect) for the feed and its parts, over the shop tables
 registered as views under their own names.
 
 The statements follow the definitions literally (an export's body is built as one

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every query with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -81,7 +81,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, tables_dir, name, query, sql):
+def test_query_matches_expected_sql(spark, tables_dir, name, query, sql):
     got = query(spark, tables_dir)
     want = duck_views(tables_dir).sql(sql)
     assert [c.lower() for c in got.columns] == [c.lower() for c in want.columns]
@@ -92,7 +92,7 @@ def test_query_matches_reference_sql(spark, tables_dir, name, query, sql):
     "stock_feed", "stock_feed_corrected", "stock_rollup", "web_style_codes", "new_styles",
     "unknown_colour_stock", "shared_barcodes", "duplicate_dimension_keys", "lenient_key_match",
     "barcode_lookup", "first_remark_per_id", "web_export_rejects"}])
-def test_dirty_tables_match_reference_sql(spark, odd_dir, name, query, sql):
+def test_dirty_tables_match_expected_sql(spark, odd_dir, name, query, sql):
     """The same on the small copy with NULLs, repeated rows and repeated keys."""
     got = query(spark, odd_dir)
     want = duck_views(odd_dir).sql(sql)
