@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from stockfeed.operators.expand import emits_rows, expand_feed, feed_columns, lost_rows
 from stockfeed.operators.listing import new_styles, web_style_codes, web_style_codes_corrected
-from stockfeed.operators.rollup import CORRECTED, LEGACY, stock_rollup
+from stockfeed.functions.codes import lenient_key
+from stockfeed.operators.rollup import CORRECTED, LEGACY, LENIENT, stock_rollup
 from stockfeed.schemas import GROUP_KEY
 from stockfeed.settings import FeedSettings
 from stockfeed.sources.tables import Tables
@@ -29,10 +30,18 @@ def export_codes(tables: Tables, legacy: bool = True) -> DataFrame:
     return web_style_codes_corrected(tables.web_export)
 
 
-def grown_whitelist(tables: Tables, legacy: bool = True) -> DataFrame:
-    """The whitelist as stored plus the export's styles it lacks (one row each)."""
+def grown_whitelist(tables: Tables, legacy: bool = True, lenient: bool = False) -> DataFrame:
+    """The whitelist as stored plus the export's styles it lacks (one row each).
+
+    ``lenient`` compares styles ignoring case and trailing blanks, as the lenient rollup
+    matches them, so changing the case of a code never adds a style twice."""
     listed = tables.listed_styles.select("SKU")
-    return listed.unionByName(new_styles(export_codes(tables, legacy), listed))
+    codes = export_codes(tables, legacy)
+    if not lenient:
+        return listed.unionByName(new_styles(codes, listed))
+    known = listed.select(lenient_key("SKU").alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    found = codes.select(lenient_key("SKU").alias("SKU")).distinct()
+    return listed.unionByName(found.join(known, found["SKU"] == known["_k"], "left_anti"))
 
 
 def rollup(tables: Tables, settings: FeedSettings, whitelist: DataFrame | None = None,
@@ -41,7 +50,7 @@ def rollup(tables: Tables, settings: FeedSettings, whitelist: DataFrame | None =
     ``colour_sums`` are stock sums per colour computed already (see ``per_colour_sums``)."""
     mode = mode or (LEGACY if settings.legacy else CORRECTED)
     if whitelist is None:
-        whitelist = grown_whitelist(tables, legacy=mode != CORRECTED)
+        whitelist = grown_whitelist(tables, legacy=mode != CORRECTED, lenient=mode == LENIENT)
     stock = None if colour_sums is not None else tables.branch_stock
     return stock_rollup(stock, tables.styles, tables.lookups, whitelist,
                         settings.branches, mode, colour_sums)

@@ -332,7 +332,10 @@ SELECT export_id, line_no, reason, line FROM (
         FROM lines))
 WHERE reason IS NOT NULL""")
 
-LENIENT_KEY_MATCH_SQL = _with(LINES, BODY_TOKENS, LEGACY_CODES, NEW_STYLES, WHITELIST, f"""rollup AS (
+LENIENT_KEY_MATCH_SQL = _with(LINES, BODY_TOKENS, LEGACY_CODES, """new_styles AS (
+  SELECT DISTINCT upper(rtrim(c.SKU)) AS SKU FROM codes c
+  WHERE NOT EXISTS (SELECT 1 FROM listed_styles l WHERE upper(rtrim(l.SKU)) = upper(rtrim(c.SKU))))""",
+                              WHITELIST, f"""rollup AS (
   SELECT rtrim(s.REF) || c.F7 AS new_style, s.REF, s.LASTDELV, s.SELL, s.REM, s.REM2, s.USER1,
     {_QTY_SUMS}
   FROM branch_stock b

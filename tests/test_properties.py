@@ -170,3 +170,19 @@ def test_published_feed_equals_lazy_feed(spark, tables_dir):
     published = jobs.stock_feed(spark, tables_dir)
     lazy = fp.stock_feed(Tables(spark, tables_dir))
     assert as_multiset(published.collect()) == as_multiset(lazy.collect())
+
+
+def test_lenient_rollup_ignores_the_case_of_codes(spark, tables_dir):
+    from stockfeed.operators.rollup import LENIENT
+    t = Tables(spark, tables_dir)
+    upper = t.replace(
+        branch_stock=t.branch_stock.withColumn("REF", F.upper("REF")).withColumn("BRANCH", F.lower("BRANCH")),
+        lookups=t.lookups.withColumn("KEY", F.lower("KEY")),
+        listed_styles=t.listed_styles.withColumn("SKU", F.lower("SKU")))
+    sums = [f"qty{i}" for i in range(1, 14)] + [f"ly{i}" for i in range(1, 14)]
+
+    def by_style(tables):
+        groups = fp.rollup(tables, FeedSettings(), mode=LENIENT)
+        return as_multiset(groups.select(F.upper("new_style"), "REF", "LASTDELV", "SELL", *sums).collect())
+
+    assert by_style(t) == by_style(upper)
