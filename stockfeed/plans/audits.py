@@ -182,17 +182,17 @@ def colour_merge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_web_styles(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct style codes per export and over all exports (export_id NULL).
 
-    HyperLogLog++ sketches merge across tasks, so no task sees all codes of an export.
+    One pass: a ``rollup`` on export_id gives the per-export rows and the total row, whose
+    export_id is NULL (export ids themselves are never NULL). HyperLogLog++ sketches merge
+    across tasks, so no task sees all codes of an export. Exports without codes count 0.
     """
     t = Tables(spark, tables_dir)
     codes = listing.web_style_codes(t.web_export)
-    per_export = codes.groupBy("export_id").agg(F.approx_count_distinct("SKU", rsd).alias("n"))
+    sketches = codes.rollup("export_id").agg(F.approx_count_distinct("SKU", rsd).alias("n"))
     exports = t.web_export.select("export_id").distinct()
-    rows = exports.join(per_export, "export_id", "left").select(
-        "export_id", F.coalesce("n", F.lit(0)).cast("double").alias("approx_styles"))
-    total = codes.agg(F.approx_count_distinct("SKU", rsd).cast("double").alias("approx_styles")).select(
-        F.lit(None).cast("bigint").alias("export_id"), "approx_styles")
-    return rows.unionByName(total)
+    empty = exports.join(sketches, "export_id", "left_anti").select("export_id", F.lit(0).alias("n"))
+    return sketches.unionByName(empty).select(
+        "export_id", F.col("n").cast("double").alias("approx_styles"))
 
 
 def top_exported_styles(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
