@@ -31,14 +31,15 @@ LF = "\n"
 
 
 def export_lines(web_export: DataFrame) -> DataFrame:
-    """Distinct (export_id, line_no) lines with their fetch time; replays collapse."""
+    """Distinct (export_id, line_no) lines with their fetch time; replays collapse.
+    ``line_block`` is the block of LINE_BLOCK line numbers that the rows are hashed on."""
     blocked = web_export.select(
         "export_id", "line_no", "fetched_at", "line",
         F.floor(F.col("line_no") / F.lit(LINE_BLOCK)).alias("_blk"))
     # Copies of a line are equal in every column, so a whole-row distinct removes them
     # with a hash aggregate. Hashing on (export, block) first lets the dedup and the
     # per-block windows share one shuffle, and spreads a large export over many tasks.
-    return blocked.repartition("export_id", "_blk").distinct().drop("_blk")
+    return blocked.repartition("export_id", "_blk").distinct().withColumnRenamed("_blk", "line_block")
 
 
 def export_bounds(lines: DataFrame) -> DataFrame:
@@ -62,7 +63,8 @@ def web_style_codes(web_export: DataFrame, body_start_line: int | None = None) -
     """
     lines = export_lines(web_export).withColumn("tabs", _tab_count(F.col("line")))
     bounds = export_bounds(lines).drop("fetched_at")
-    counted = running_total(lines, ["export_id"], "line_no", "tabs", "tabs_through", LINE_BLOCK)
+    counted = running_total(lines, ["export_id"], "line_no", "tabs", "tabs_through", LINE_BLOCK,
+                            block_col="line_block")
     segments = (counted.join(bounds, "export_id")
                 .select("export_id", "line_no", "first_line", "last_line", "tabs",
                         (F.col("tabs_through") - F.col("tabs")).alias("tabs_before"),
