@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockfeed.llm.components import components
-from stockfeed.llm.storage import corpus_table, saved
+from stockfeed.llm.storage import corpus_table, likely_rows, saved
 from stockfeed.llm.text_arrays import blank_words, chunks, gram_hashes
 
 
@@ -154,20 +154,20 @@ def _possible(settings: JoinSettings, one: str, other: str) -> Column:
     return 100 * shared >= settings.percent * (n + m - shared)
 
 
-def region_links(regions: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+def region_links(regions: DataFrame, docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Links (a, b) that connect all documents within the threshold that share a region.
 
     ``regions`` has a row (region, doc, n, pos) for each member: its set size, and how many of its
     n-grams come before the region's own.
     """
-    links, active, rounds = None, regions, 0
+    links, sets, rounds = None, None, 0
+    active = regions.withColumns({"away": F.lit(None).cast("double"), "component": F.col("doc")})
     near = F.col("shared") * 100 >= settings.percent * (F.col("n") + F.col("m") - F.col("shared"))
     while True:
         size = F.col("size")
         pivot = active.groupBy("region").agg(F.count("*").alias("size"), F.min(F.struct("pos", "n", "doc")).alias("p"))
         active = active.join(pivot, "region")
         small = (size <= settings.region_rows) if rounds < settings.pivot_rounds else F.lit(True)
-        small = small & F.lit(rounds > 0)
         to_pivot = (active.where(~small & (F.col("doc") != F.col("p.doc")))
                     .where(_possible(settings, "", "p."))
                     .select(F.col("doc").alias("a"), F.col("p.doc").alias("b"), "n", F.col("p.n").alias("m")))
@@ -180,10 +180,11 @@ def region_links(regions: DataFrame, sets: DataFrame, settings: JoinSettings) ->
         each = (x.join(y, F.col("x.region") == F.col("y.region"))
                 .where((F.col("x.doc") < F.col("y.doc")) & (F.col("x.component") != F.col("y.component")) & (known | window))
                 .where(_possible(settings, "x.", "y."))
-                .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"), F.col("x.n").alias("n"), F.col("y.n").alias("m"))
-                ) if rounds else None
-        pairs = (to_pivot.unionByName(each) if rounds else to_pivot).distinct()
-        sizes = saved(pairs, "pairs")
+                .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"), F.col("x.n").alias("n"), F.col("y.n").alias("m")))
+        sizes = saved(to_pivot.unionByName(each).distinct(), "pairs")
+        if sets is None:  # later rounds only compare documents of these pairs and large regions
+            used = sizes.select("a").unionAll(sizes.select("b")).unionAll(active.where(~small).select("doc"))
+            sets = saved(whole_sets(likely_rows(docs, used), settings), "sets")
         found = saved(compared(sizes.select("a", "b"), sets).join(sizes, ["a", "b"]), "compared")
         new = found.where(near).select("a", "b")
         links = new if links is None else links.unionByName(new)
@@ -219,9 +220,7 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
                             F.posexplode("first").alias("pos", "region"))
     shared = grams.groupBy("region").agg(F.count("*").alias("size")).where("size > 1").select("region")
     regions = saved(grams.join(shared, "region").select("region", "doc", "n", "pos"), "regions")
-    sets = saved(whole_sets(docs.join(regions.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"),
-                            settings), "sets")
-    part = components(region_links(regions, sets, settings)).withColumnRenamed("node", "copy_of")
+    part = components(region_links(regions, docs, settings)).withColumnRenamed("node", "copy_of")
     return (signed.select("doc_id", "n_shingles", "digest").join(copies, "digest", "left").join(part, "copy_of", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "copy_of", "doc_id").alias("component_id")))
 

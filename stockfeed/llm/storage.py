@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockfeed.session import work_path
 
@@ -17,3 +18,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, "llm", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def likely_rows(docs: DataFrame, ids: DataFrame, bits: int = 26) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids`` (one column), and perhaps a few more.
+
+    The ids set bits in a map of fixed size, which is broadcast as at most 2^(bits - 6) words, so
+    the texts of all other documents needn't be shuffled to be left out.
+    """
+    slot = f"pmod(xxhash64({{}}), {1 << bits}L)"
+    marks = (ids.toDF("id").selectExpr(slot.format("id") + " as slot")
+             .selectExpr("slot div 64 as word", "shiftleft(1L, cast(slot % 64 as int)) as bit")
+             .groupBy("word").agg(F.bit_or("bit").alias("marks")))
+    here = slot.format("doc_id")
+    found = docs.alias("d").join(F.broadcast(marks), F.expr(f"{here} div 64 = word"))
+    return found.where(f"getbit(marks, cast({here} % 64 as int)) = 1").select("d.*")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockfeed.llm.storage import corpus_table, saved
+from stockfeed.llm.storage import corpus_table, likely_rows, saved
 from stockfeed.llm.text_arrays import blank_words, chunks, gram_hashes, mix
 
 
@@ -182,7 +182,8 @@ def excerpts(docs: DataFrame, wanted: DataFrame, settings: PassageSettings) -> D
     # A document can be the first holder of very many passages, so its requests come in lots.
     lots = wanted.groupBy("doc", F.pmod("chain", F.lit(1024)).alias("lot")).agg(
         F.collect_list(F.struct("chain", "side", "low", "high")).alias("parts"))
-    return (docs.select(F.col("doc_id").alias("doc"), "text").join(lots, "doc").select("text", "parts")
+    holders = likely_rows(docs.select("doc_id", "text"), wanted.select("doc"))
+    return (holders.withColumnRenamed("doc_id", "doc").join(lots, "doc").select("text", "parts")
             .mapInArrow(cut, "chain long, side int, base int, words binary"))
 
 
