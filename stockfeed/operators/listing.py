@@ -123,13 +123,6 @@ def new_styles(codes: DataFrame, listed: DataFrame) -> DataFrame:
     return found.join(whitelist_keys(listed), "_k", "left_anti").select("SKU")
 
 
-def synced_whitelist(listed: DataFrame, codes: DataFrame) -> DataFrame:
-    """The whitelist after an insert-if-absent sync: old entries and new styles, each once,
-    trailing blanks removed."""
-    old = listed.select(code_key("SKU").alias("SKU")).where(F.col("SKU").isNotNull())
-    found = distinct_styles(codes).select(code_key("SKU").alias("SKU"))
-    return old.unionByName(found).distinct()
-
 
 def latest_export(lines_or_export: DataFrame) -> DataFrame:
     """One row: the export_id fetched last (ties: greatest id)."""

@@ -61,9 +61,10 @@ def unlisted_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     stock = selling_branch_stock(t.branch_stock, DEFAULT.branches).withColumn("_k", code_key("REF"))
     headers = t.styles.select(code_key("REF").alias("_k")).where(F.col("_k").isNotNull()).distinct()
     listed = _whitelist_styles(t).select(code_key("SKU").alias("_k")).distinct()
-    rows = stock.join(headers, "_k", "left_semi").join(listed, "_k", "left_anti")
-    return rows.groupBy(F.col("_k").alias("REF")).agg(
+    sums = stock.groupBy("_k").agg(
         F.count(F.lit(1)).alias("stock_rows"), F.sum(_gross_units()).cast("bigint").alias("gross_units"))
+    return (sums.join(headers, "_k", "left_semi").join(listed, "_k", "left_anti")
+            .select(F.col("_k").alias("REF"), "stock_rows", "gross_units"))
 
 
 def unknown_colour_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,16 +183,17 @@ def colour_merge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_web_styles(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct style codes per export and over all exports (export_id NULL).
 
-    One pass: a ``rollup`` on export_id gives the per-export rows and the total row, whose
-    export_id is NULL (export ids themselves are never NULL). HyperLogLog++ sketches merge
-    across tasks, so no task sees all codes of an export. Exports without codes count 0.
+    HyperLogLog++ sketches merge across tasks, so no task sees all codes of an export. Exports
+    without codes count 0, and so does the total when there are none at all.
     """
     t = Tables(spark, tables_dir)
     codes = listing.web_style_codes(t.web_export)
-    sketches = codes.rollup("export_id").agg(F.approx_count_distinct("SKU", rsd).alias("n"))
+    distinct = F.approx_count_distinct("SKU", rsd).alias("n")
+    sketches = codes.groupBy("export_id").agg(distinct)
+    total = codes.agg(distinct).select(F.lit(None).cast("bigint").alias("export_id"), "n")
     exports = t.web_export.select("export_id").distinct()
     empty = exports.join(sketches, "export_id", "left_anti").select("export_id", F.lit(0).alias("n"))
-    return sketches.unionByName(empty).select(
+    return sketches.unionByName(empty).unionByName(total).select(
         "export_id", F.col("n").cast("double").alias("approx_styles"))
 
 

@@ -76,7 +76,7 @@ def feed_rejects(groups: DataFrame, legacy: bool = True) -> DataFrame:
 
     Legacy: groups without a delivery date. Corrected: also groups without a parent SKU.
     """
-    emitting = groups.where(emits_rows(True))
+    emitting = groups.where(emits_rows(True)) if legacy else groups
     reason = F.when(F.col("LASTDELV").isNull(), F.lit(NO_DELIVERY_DATE))
     if not legacy:
         reason = reason.when(F.coalesce(F.length("new_style") == 0, F.lit(True)), F.lit(NO_PARENT_SKU))
@@ -86,5 +86,6 @@ def feed_rejects(groups: DataFrame, legacy: bool = True) -> DataFrame:
 
 
 def group_id() -> F.Column:
-    """A 64-bit hash of the group key, used to keep a group's rows together in files."""
-    return F.xxhash64(*GROUP_KEY)
+    """A 64-bit hash of the group key, used to keep a group's rows together in files. Hashing
+    skips NULLs, so which parts are NULL is hashed too."""
+    return F.xxhash64(*GROUP_KEY, *(F.isnull(c) for c in GROUP_KEY))

@@ -111,9 +111,22 @@ def whitelist_sync_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def whitelist_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A new whitelist holding the latest export's styles only."""
+    """Replace the whitelist by the latest export's styles; returns the whitelist after it."""
     tables = Tables(spark, tables_dir)
-    codes = listing.web_style_codes(tables.web_export)
-    latest = listing.latest_export(tables.web_export)
-    store = WhitelistStore(spark, work_path(spark, "whitelist"))
-    return store.rebuild(codes.join(F.broadcast(latest), "export_id"), work_path(spark, "whitelist_rebuild"))
+    latest = F.broadcast(listing.latest_export(tables.web_export))
+    store = WhitelistStore(spark, work_path(spark, "whitelist_rebuild"))
+    store.seed(tables.listed_styles)
+    return store.rebuild(listing.web_style_codes(tables.web_export.join(latest, "export_id", "left_semi")))
+
+
+def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups the legacy feed cannot date, with the rows they lose, as a run quarantines them
+    next to its feed."""
+    return run_in_work_folder(spark, tables_dir, "feed_rejects").rejects(spark)
+
+
+def web_export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines that give no style code, with the reason, as written to quarantine."""
+    path = work_path(spark, "web_export_rejects")
+    listing.web_export_rejects(Tables(spark, tables_dir).web_export).write.parquet(path)
+    return spark.read.parquet(path)

@@ -121,11 +121,6 @@ def new_styles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing.new_styles(listing.web_style_codes(t.web_export), t.listed_styles)
 
 
-def web_export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export lines that give no style code, with the reason."""
-    return listing.web_export_rejects(_tables(spark, tables_dir).web_export)
-
-
 # Joins and rollups ---------------------------------------------------------------------
 
 def stock_style_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,26 +227,9 @@ def feed_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock_feed_rows(spark, tables_dir).select(*FEED_COLUMNS, "line_in_group")
 
 
-def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups the legacy feed cannot date, with the rows they lose."""
-    return fp.feed_rejects(stock_rollup(spark, tables_dir), legacy=True)
-
-
 def chunk_assignment(spark: SparkSession, tables_dir: str, chunk_size: int = DEFAULT.chunk_size) -> DataFrame:
     """Chunk of every group the legacy feed publishes."""
     groups = stock_rollup(spark, tables_dir)
     emitting = groups.where(feed_ready(True) & emits_rows(True))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return assign_chunks(emitting, chunk_size, buckets).select(*GROUP_KEY, "chunk")
-
-
-def whitelist_after_sync(spark: SparkSession, tables_dir: str, legacy: bool = True) -> DataFrame:
-    """The whitelist an insert-if-absent sync produces, one row per style."""
-    t = _tables(spark, tables_dir)
-    return listing.synced_whitelist(t.listed_styles, fp.export_codes(t, legacy))
-
-
-def trimmed_listed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whitelist entries with trailing blanks removed, NULL skipped, each once."""
-    listed = _tables(spark, tables_dir).listed_styles
-    return listed.select(code_key("SKU").alias("SKU")).where(F.col("SKU").isNotNull()).distinct()

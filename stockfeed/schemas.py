@@ -71,13 +71,6 @@ TABLES: dict[str, T.StructType] = {
 # Columns that identify one rolled-up style-colour group.
 GROUP_KEY = ["new_style", "REF", "LASTDELV", "SELL", "REM", "REM2", "USER1"]
 
-ROLLUP = _struct(
-    ("new_style", S), ("REF", S), ("LASTDELV", T.DateType()), ("SELL", PRICE),
-    ("REM", S), ("REM2", S), ("USER1", S),
-    *[(c, L) for c in QTY_COLUMNS],
-    *[(c, L) for c in LY_COLUMNS],
-)
-
 FEED_COLUMNS = ["sku", "qty", "is_in_stock", "sort_date", "ean", "price", "REM", "REM2", "season"]
 
 FEED = _struct(

@@ -22,11 +22,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared folder, setting a local one only when the session has none.
 
     A cluster names its shared folder in ``spark.checkpoint.dir``; this is used as is.
-    A local session without that setting (tests, a laptop) gets a fresh folder.
+    A local session without that setting (tests, a laptop) gets a fresh folder; on a
+    cluster the setting is required.
     """
     existing = checkpoint_dir(spark)
     if existing:
         return existing.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="stockfeed-")
     spark.conf.set(CHECKPOINT_SETTING, local)
     spark.sparkContext.setCheckpointDir(local)

@@ -8,8 +8,10 @@ The files are read with Spark's ``binaryFile`` source, one file per task (the fo
 file at 2 GB), and decoded entirely with built-in SQL functions: the field layout per file;
 the records area decoded once and cut into one row per record; then one fixed-width slice
 per declared column. The layout is parsed from a copy of the header bytes only, so no
-expression copies a whole file more than once. Character fields lose trailing blanks and read as NULL when blank; numeric fields read as NULL when blank or
-not a number; date fields are YYYYMMDD. Bytes decode as ISO-8859-1.
+expression copies a whole file more than once. Character fields lose trailing blanks and
+read as NULL when blank; numeric fields read as NULL when blank or not a number, and a
+fraction in a whole-number field fails the read, as does a file shorter than its header
+says; date fields are YYYYMMDD. Bytes decode as ISO-8859-1.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockfeed.schemas import GROSS_COLUMNS, RESERVED_COLUMNS
+from stockfeed.sources.tables import whole
 
 ENCODING = "ISO-8859-1"
 DELETED_FLAG = "*"
@@ -37,7 +40,9 @@ MAX_HEADER_BYTES = 32 + 32 * 255 + 1
 
 # The records area decoded once (one character per byte) and cut into fixed-width records.
 _SLICES = f"""
-CASE WHEN records > 0 THEN regexp_extract_all(
+CASE WHEN length(content) < header_len + records * record_len THEN raise_error(concat(
+    file, ' is cut short: ', cast(length(content) AS STRING), ' bytes for ', cast(records AS STRING), ' records'))
+WHEN records > 0 THEN regexp_extract_all(
     decode(substring(content, cast(header_len + 1 AS INT), cast(records * record_len AS INT)), '{ENCODING}'),
     concat('(?s).{{', cast(record_len AS STRING), '}}'), 0)
 ELSE array() END"""
@@ -56,7 +61,7 @@ def _uint(content: Column, pos: int, width: int) -> Column:
 
 
 def _headers(files: DataFrame, keep_content: bool = True) -> DataFrame:
-    heads = files.select(F.element_at(F.split("path", "/"), -1).alias("file"),
+    heads = files.select(F.col("path").alias("file"),
                          *(["content"] if keep_content else []),
                          F.substring("content", 1, MAX_HEADER_BYTES).alias("head"))
     h = F.col("head")
@@ -116,7 +121,10 @@ def _value(f: T.StructField) -> Column:
         return F.when(F.length(text) > 0, text).alias(f.name)
     if isinstance(f.dataType, T.DateType):
         return F.to_date(F.nullif(F.trim(raw), F.lit("")), "yyyyMMdd").alias(f.name)
-    return F.trim(raw).try_cast(f.dataType).alias(f.name)
+    number = F.trim(raw).try_cast("decimal(38,6)")
+    if isinstance(f.dataType, T.IntegralType):
+        number = whole(number, f.name)
+    return number.cast(f.dataType).alias(f.name)
 
 
 def read_dbf(spark: SparkSession, path: str, schema: T.StructType = BRANCH_STOCK_FIELDS) -> DataFrame:
@@ -129,7 +137,7 @@ def read_dbf(spark: SparkSession, path: str, schema: T.StructType = BRANCH_STOCK
                .where(F.substring("record", 1, 1) != F.lit(DELETED_FLAG)))
     layouts = _layout_columns(files, schema)
     return records.join(layouts, "file").select(
-        "file", (F.col("pos") + 1).cast("bigint").alias("row_no"), *[_value(f) for f in schema.fields])
+        F.element_at(F.split("file", "/"), -1).alias("file"), (F.col("pos") + 1).cast("bigint").alias("row_no"), *[_value(f) for f in schema.fields])
 
 
 def ingest_dbf_tables(spark: SparkSession, sources: dict[str, str], out_root: str,

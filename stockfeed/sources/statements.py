@@ -13,20 +13,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockfeed.schemas import TABLES
 from stockfeed.sources.tables import Tables
 
-# Statements over tables registered as temporary views under their own names.
+# Statements; a table's name in braces stands for the table.
 STATEMENTS = {
     # One remark family, as the shop's remark lookup asked for it.
-    "remark_family": "SELECT * FROM remarks WHERE REM = ?",
-    # Style headers delivered inside a dated window, newest first per style.
-    "styles_delivered_between": (
-        "SELECT REF, LASTDELV, ? AS window_start, ? AS window_end FROM styles "
-        "WHERE LASTDELV BETWEEN ? AND ?"),
+    "remark_family": "SELECT * FROM {remarks} WHERE REM = ?",
     # A remark family with the reporting dates of a daily run attached.
     "dated_remarks": (
         "SELECT REM, Id, Name, Property, CAST(? AS DATE) AS last_month, CAST(? AS DATE) AS last_week, "
-        "CAST(? AS DATE) AS yesterday FROM remarks WHERE REM = ?"),
+        "CAST(? AS DATE) AS yesterday FROM {remarks} WHERE REM = ?"),
 }
 
 
@@ -40,12 +37,10 @@ def reporting_dates(day: dt.date) -> tuple[dt.date, dt.date, dt.date]:
 
 
 def run_statement(spark: SparkSession, tables: Tables, name: str, args: list) -> DataFrame:
-    """Register the tables the statement names as views and run it with ``args``."""
+    """Run a statement with ``args`` over the tables it names."""
     text = STATEMENTS[name]
-    for table in ["remarks", "styles"]:
-        if table in text:
-            tables.get(table).createOrReplaceTempView(table)
-    return spark.sql(text, args=list(args))
+    used = {table: tables.get(table) for table in TABLES if f"{{{table}}}" in text}
+    return spark.sql(text, args=list(args), **used)
 
 
 def run_dated(spark: SparkSession, tables: Tables, name: str, day: dt.date, *args) -> DataFrame:

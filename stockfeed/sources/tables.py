@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,13 +13,22 @@ class MissingColumnsError(ValueError):
     """An input lacks a declared column."""
 
 
+def whole(value: Column, name: str) -> Column:
+    """The number itself; fails the query when it has a fraction."""
+    return F.when(value.isNull() | (value == F.floor(value)), value).otherwise(
+        F.raise_error(F.concat(F.lit(f"{name} takes whole numbers, not "), value.cast("string"))))
+
+
 def conform(df: DataFrame, schema: T.StructType, name: str = "input") -> DataFrame:
-    """Select the declared columns in declared order and types; fail on a missing one."""
+    """Select the declared columns in declared order and types; fail on a missing one,
+    and on a fraction where a whole number is declared."""
     present = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise MissingColumnsError(f"{name} lacks column(s): {', '.join(missing)}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    fractional = {f.name for f in df.schema.fields if isinstance(f.dataType, T.FractionalType)}
+    return df.select([(whole(F.col(f.name), f.name) if f.name in fractional and isinstance(f.dataType, T.IntegralType)
+                       else F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def table_path(tables_dir: str, name: str) -> str:

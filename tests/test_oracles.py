@@ -33,7 +33,7 @@ CASES = [
     ("feed_lines_escaped", jobs.feed_lines_escaped, feed_sql.FEED_LINES_ESCAPED_SQL),
     ("stock_rollup", parts.stock_rollup, feed_sql.STOCK_ROLLUP_SQL),
     ("stock_rollup_corrected", parts.stock_rollup_corrected, feed_sql.STOCK_ROLLUP_CORRECTED_SQL),
-    ("feed_rejects", parts.feed_rejects, feed_sql.FEED_REJECTS_SQL),
+    ("feed_rejects", jobs.feed_rejects, feed_sql.FEED_REJECTS_SQL),
     ("parent_in_stock", parts.parent_in_stock, feed_sql.PARENT_IN_STOCK_SQL),
     ("size_unpivot", parts.size_unpivot, feed_sql.SIZE_UNPIVOT_SQL),
     ("sku_keys", parts.sku_keys, feed_sql.SKU_KEYS_SQL),
@@ -75,7 +75,7 @@ CASES = [
     ("stock_style_join", parts.stock_style_join, feed_sql.STOCK_STYLE_JOIN_SQL),
     ("stock_colour_join", parts.stock_colour_join, feed_sql.STOCK_COLOUR_JOIN_SQL),
     ("listed_stock", parts.listed_stock, feed_sql.LISTED_STOCK_SQL),
-    ("web_export_rejects", parts.web_export_rejects, feed_sql.WEB_EXPORT_REJECTS_SQL),
+    ("web_export_rejects", jobs.web_export_rejects, feed_sql.WEB_EXPORT_REJECTS_SQL),
     ("lenient_key_match", parts.lenient_key_match, feed_sql.LENIENT_KEY_MATCH_SQL),
 ]
 
