@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from stockfeed.llm.storage import saved
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on one other, on which nothing else but such nodes hangs."""
+    ends = edges.selectExpr("u as n", "1 as up", "0 as down").unionAll(edges.selectExpr("v", "0", "1"))
+    nodes = ends.groupBy("n").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up > 1 or (up > 0 and down > 0)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """node and component (the smallest node reachable) for every node of ``links`` (a, b).
 
@@ -16,12 +23,8 @@ def components(links: DataFrame) -> DataFrame:
     and a node with very many links costs one row each, never a list.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    edges, before = saved(edges, "edges"), None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
+    edges = saved(edges, "edges")
+    while not _only_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         edges = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))

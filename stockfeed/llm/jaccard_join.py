@@ -41,7 +41,7 @@ class JoinSettings:
     common_docs: int = 32
     most_common: int = 500_000
     region_rows: int = 50
-    pivot_rounds: int = 4
+    pivot_rounds: int = 1
 
 
 def gram_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
@@ -154,8 +154,8 @@ def _possible(settings: JoinSettings, one: str, other: str) -> Column:
     return 100 * shared >= settings.percent * (n + m - shared)
 
 
-def region_links(regions: DataFrame, docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Links (a, b) that connect all documents within the threshold that share a region.
+def region_components(regions: DataFrame, docs: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The components (doc, component) of all documents within the threshold that share a region.
 
     ``regions`` has a row (region, doc, n, pos) for each member: its set size, and how many of its
     n-grams come before the region's own.
@@ -204,7 +204,7 @@ def region_links(regions: DataFrame, docs: DataFrame, settings: JoinSettings) ->
                        .select("region", "doc", "n", "pos", "away", "component"), "regions")
         rounds += 1
         if active.isEmpty():
-            return links
+            return part
 
 
 def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -220,7 +220,7 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
                             F.posexplode("first").alias("pos", "region"))
     shared = grams.groupBy("region").agg(F.count("*").alias("size")).where("size > 1").select("region")
     regions = saved(grams.join(shared, "region").select("region", "doc", "n", "pos"), "regions")
-    part = components(region_links(regions, docs, settings)).withColumnRenamed("node", "copy_of")
+    part = region_components(regions, docs, settings).withColumnRenamed("doc", "copy_of")
     return (signed.select("doc_id", "n_shingles", "digest").join(copies, "digest", "left").join(part, "copy_of", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "copy_of", "doc_id").alias("component_id")))
 
