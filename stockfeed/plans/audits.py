@@ -248,3 +248,15 @@ def export_style_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("styles", F.lit(0)).cast("bigint").alias("styles"),
                     F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
                     F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed")))
+
+
+def feed_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Styles whose published prices differ from those of the latest earlier feed version that
+    prices them, with both sets of prices. Rows whose SKU names no style are skipped."""
+    log = Tables(spark, tables_dir).publish_log.where((F.length("sku") >= 9) & F.col("price").isNotNull())
+    prices = log.groupBy(F.substring("sku", 1, 6).alias("style"), "published_at").agg(
+        F.sort_array(F.collect_set("price")).alias("new_prices"))
+    versions = Window.partitionBy("style").orderBy("published_at")
+    earlier = prices.select("style", "published_at", F.lag("published_at").over(versions).alias("previous_at"),
+                            F.lag("new_prices").over(versions).alias("old_prices"), "new_prices")
+    return earlier.where(F.col("old_prices") != F.col("new_prices"))

@@ -122,3 +122,13 @@ SELECT c.export_id, c.fetched_at,
   CAST((SELECT count(*) FROM held p WHERE p.export_id = c.prev_id
           AND p.SKU NOT IN (SELECT SKU FROM held h WHERE h.export_id = c.export_id)) AS BIGINT) AS removed
 FROM chain c""")
+
+FEED_PRICE_CHANGES_SQL = """
+WITH priced AS (
+    SELECT substr(sku, 1, 6) AS style, published_at, list_sort(list(DISTINCT price)) AS new_prices
+    FROM publish_log WHERE length(sku) >= 9 AND price IS NOT NULL GROUP BY ALL),
+compared AS (
+    SELECT style, published_at, lag(published_at) OVER v AS previous_at, lag(new_prices) OVER v AS old_prices, new_prices
+    FROM priced WINDOW v AS (PARTITION BY style ORDER BY published_at))
+SELECT * FROM compared WHERE old_prices <> new_prices
+"""

@@ -57,6 +57,11 @@ PRODUCT_COPY = _struct(
     *[(f"BULLET{n}", S) for n in range(1, 8)],
 )
 
+PUBLISH_LOG = _struct(
+    ("row_no", L), ("published_at", T.TimestampNTZType()), ("sku", S), ("qty", L), ("is_in_stock", I),
+    ("price", PRICE),
+)
+
 TABLES: dict[str, T.StructType] = {
     "branch_stock": BRANCH_STOCK,
     "styles": STYLES,
@@ -66,6 +71,7 @@ TABLES: dict[str, T.StructType] = {
     "listed_styles": LISTED_STYLES,
     "web_export": WEB_EXPORT,
     "product_copy": PRODUCT_COPY,
+    "publish_log": PUBLISH_LOG,
 }
 
 # Columns that identify one rolled-up style-colour group.

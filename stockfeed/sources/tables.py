@@ -75,3 +75,4 @@ class Tables:
     listed_styles = property(lambda self: self.get("listed_styles"))
     web_export = property(lambda self: self.get("web_export"))
     product_copy = property(lambda self: self.get("product_copy"))
+    publish_log = property(lambda self: self.get("publish_log"))

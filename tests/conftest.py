@@ -15,7 +15,7 @@ from stockfeed.schemas import TABLES
 from stockfeed.session import local_session
 
 SHOP_TABLES = ["branch_stock", "styles", "lookups", "barcodes", "remarks", "listed_styles",
-               "web_export", "product_copy"]
+               "web_export", "product_copy", "publish_log"]
 
 
 def data_root() -> str:

@@ -33,6 +33,7 @@ CASES = [
     ("feed_lines_escaped", jobs.feed_lines_escaped, feed_sql.FEED_LINES_ESCAPED_SQL),
     ("stock_rollup", parts.stock_rollup, feed_sql.STOCK_ROLLUP_SQL),
     ("stock_rollup_corrected", parts.stock_rollup_corrected, feed_sql.STOCK_ROLLUP_CORRECTED_SQL),
+    ("feed_price_changes", audits.feed_price_changes, audits_sql.FEED_PRICE_CHANGES_SQL),
     ("feed_rejects", jobs.feed_rejects, feed_sql.FEED_REJECTS_SQL),
     ("parent_in_stock", parts.parent_in_stock, feed_sql.PARENT_IN_STOCK_SQL),
     ("size_unpivot", parts.size_unpivot, feed_sql.SIZE_UNPIVOT_SQL),

@@ -94,3 +94,15 @@ def test_the_total_of_distinct_styles_is_there_without_any_code(spark, tmp_path)
 
 def test_rejected_export_lines_are_written(spark, tables_dir):
     assert "web_export_rejects" in jobs.web_export_rejects(spark, tables_dir).inputFiles()[0]
+
+
+def test_a_price_is_compared_with_the_latest_version_that_has_one(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+    day = lambda d: dt.datetime(2026, 2, d)
+    log = [(1, "AAAAAA001", "10"), (2, "AAAAAA001", None), (3, "AAAAAA002", "12"), (3, "AAAAAA001", "10"), (3, "001", "9"),
+           (4, "AAAAAA001", "10"), (4, "AAAAAA002", "12"), (4, None, "1")]
+    rows = [{"row_no": i, "published_at": day(d), "sku": sku, "price": p and Decimal(p)} for i, (d, sku, p) in enumerate(log)]
+    make_table(spark, "publish_log", rows).write.parquet(f"{tmp_path}/publish_log.parquet")
+    assert [tuple(r) for r in audits.feed_price_changes(spark, str(tmp_path)).collect()] == [
+        ("AAAAAA", day(3), day(1), [Decimal(10)], [Decimal(10), Decimal(12)])]
