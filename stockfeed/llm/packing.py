@@ -10,6 +10,7 @@ Sequences that stay badly filled are opened again and packed with those of other
 
 from __future__ import annotations
 
+import os
 import random
 import zlib
 from collections.abc import Iterator
@@ -51,9 +52,10 @@ def document_pieces(docs: DataFrame, tokenizer: str, settings: PackingSettings)
     size, end = settings.capacity, np.array([settings.end_id], np.uint32)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only take memory
         model = Tokenizer.from_file(tokenizer)
         specials = {t.content: i for i, t in model.get_added_tokens_decoder().items()}
-        cache = PieceCache(lambda words: [e.ids for e in model.encode_batch(words, add_special_tokens=False)])
+        cache = PieceCache(lambda words: [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)])
         for batch in batches:
             rows: list[tuple] = []
             texts = [t or "" for t in batch["text"].to_pylist()]

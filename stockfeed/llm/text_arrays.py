@@ -17,7 +17,8 @@ import regex
 
 LETTER, NUMBER, SPACE, OTHER, BREAK = 1, 2, 3, 0, 4
 SEPARATOR = "\ud800"
-CHUNK_CHARS = 1_500_000
+# Characters worked on at once. A task's arrays take about 100 bytes for each.
+CHUNK_CHARS = 400_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
