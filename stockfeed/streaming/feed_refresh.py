@@ -24,7 +24,7 @@ from stockfeed.plans.run import current_feed, run_feed
 from stockfeed.session import work_path
 from stockfeed.settings import FeedSettings
 from stockfeed.sources.tables import Tables
-from stockfeed.streaming.landing import LandingZone, single_file_glob, table_stream
+from stockfeed.streaming.landing import LandingZone, single_file_glob, table_stream, whole_drops
 
 COLOUR_SUMS = T.StructType(
     [T.StructField("_ref", T.StringType()), T.StructField("_col", T.StringType())]
@@ -55,8 +55,9 @@ class FeedRefresher:
                      whitelist_path=f"{self.root}/whitelist", codes=codes,
                      colour_sums=merge_colour_sums(self.stock.read()))
 
-    def _on(self, zone: LandingZone):
+    def _on(self, name: str, zone: LandingZone):
         def on_batch(batch: DataFrame, batch_id: int) -> None:
+            batch = whole_drops(batch, name)
             if zone is self.stock:
                 batch = per_colour_sums(batch, self.settings.branches).select(*COLOUR_SUMS.fieldNames())
             zone.land(batch, batch_id)
@@ -69,7 +70,7 @@ class FeedRefresher:
         for name, source, zone in [("branch_stock", stock_source, self.stock),
                                    ("web_export", lines_source, self.lines)]:
             writer = (table_stream(self.spark, source, name, max_files).writeStream
-                      .foreachBatch(self._on(zone))
+                      .foreachBatch(self._on(name, zone))
                       .option("checkpointLocation", f"{self.root}/_checkpoint/{name}"))
             writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
                 processingTime=processing_time)

@@ -9,6 +9,7 @@ unlogged folder is never read.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from stockfeed.schemas import TABLES
+from stockfeed.sources.tables import conform
 
+SOURCE_FILE = "source_file"
 LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType(), False),
     T.StructField("path", T.StringType(), False),
@@ -24,14 +27,30 @@ LOG_SCHEMA = T.StructType([
 
 
 def table_stream(spark: SparkSession, source: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream of one shop table with its declared schema.
+    """A file stream of one shop table with its declared schema, and the file of each row.
 
-    ``source`` is a folder that drops of the table land in, or a glob of files.
+    ``source`` is a folder that drops of the table land in, or a glob of files. Micro-batches
+    go through ``whole_drops`` first.
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    return reader.parquet(source).select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
+
+
+def whole_drops(batch: DataFrame, name: str) -> DataFrame:
+    """The rows of a micro-batch; fails when one of its files lacks a declared column.
+
+    A stream reads a missing column as NULL in every row of the file, so only the files with
+    such a column are opened to see whether it is there.
+    """
+    schema = TABLES[name]
+    filled = F.array_min(F.array(*(F.count(c) for c in schema.fieldNames())))
+    doubtful = batch.groupBy(SOURCE_FILE).agg(filled.alias("filled")).where("filled = 0")
+    for row in doubtful.toLocalIterator():
+        path = unquote(row[SOURCE_FILE])  # Spark reports paths as URLs
+        conform(batch.sparkSession.read.parquet(path), schema, path)
+    return batch.drop(SOURCE_FILE)
 
 
 def single_file_glob(tables_dir: str, name: str) -> str:

@@ -18,7 +18,7 @@ from stockfeed.operators.listing import new_styles, web_style_codes
 from stockfeed.schemas import LISTED_STYLES
 from stockfeed.session import work_path
 from stockfeed.sources.tables import Tables
-from stockfeed.streaming.landing import LandingZone, single_file_glob, table_stream
+from stockfeed.streaming.landing import LandingZone, single_file_glob, table_stream, whole_drops
 
 
 class WhitelistGrowth:
@@ -58,7 +58,8 @@ class WhitelistGrowth:
     def start(self, source: str, available_now: bool = True, processing_time: str = "5 seconds",
               max_files: int | None = None) -> StreamingQuery:
         writer = (table_stream(self.spark, source, "web_export", max_files).writeStream
-                  .foreachBatch(self.on_batch).option("checkpointLocation", self.checkpoint))
+                  .foreachBatch(lambda batch, batch_id: self.on_batch(whole_drops(batch, "web_export"), batch_id))
+                  .option("checkpointLocation", self.checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
             processingTime=processing_time)
         return writer.start()

@@ -17,6 +17,7 @@ from stockfeed.sinks.publish import VersionedOutput
 from stockfeed.sinks.whitelist import WhitelistStore
 from stockfeed.sources.dbf import read_dbf
 from stockfeed.sources.tables import conform
+from stockfeed.streaming.whitelist_stream import WhitelistGrowth
 
 STOCK = T.StructType([T.StructField("REF", T.StringType()), T.StructField("Q11", T.IntegerType())])
 
@@ -53,6 +54,17 @@ def test_a_table_with_fractions_fails(spark):
         conform(rows.withColumn("Q11", F.lit(2.5)), STOCK).collect()
 
 
+def test_a_streamed_drop_without_a_declared_column_fails(spark, tmp_path):
+    source = f"{tmp_path}/landed drops"
+    lines = make_table(spark, "web_export", [{"export_id": 1, "line_no": 0, "line": "a\tNEW001-001"}])
+    lines.write.parquet(f"{source}/whole")  # its fetch time is NULL, which is no fault
+    growth = WhitelistGrowth(spark, work_path(spark, "drops"), make_table(spark, "listed_styles", []))
+    growth.start(f"{source}/*").awaitTermination()
+    lines.drop("line").write.parquet(f"{source}/partial")
+    with pytest.raises(Exception, match="lacks column.*line"):
+        growth.start(f"{source}/*").awaitTermination()
+
+
 def test_a_rebuilt_whitelist_is_the_one_later_runs_read_and_sync(spark):
     store = WhitelistStore(spark, work_path(spark, "rebuilt"))
     store.seed(spark.createDataFrame([("OLD001",)], "SKU string"))
