@@ -3,7 +3,9 @@
 Patterns report assignments (``token = ...``), access keys and long hex runs. Structural
 confirmation adds encoded keys: a base64 or hex candidate counts only if its bytes parse, with
 every nested length adding up, as a private key, or if it is a signed token whose header names
-its algorithm.
+its algorithm. Keys are often wrapped, and inside JSON or source code their line ends are
+written as backslash-n, so a key is followed over real and written line ends to the length
+that its own first bytes state.
 """
 
 from __future__ import annotations
@@ -26,11 +28,17 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+PEM = re.compile(r"""-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s"']|\\+[nrt/])++)-----END \1-----""")
 JWT = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-# Base64 of the first bytes of an ASN.1 sequence, or of the OpenSSH key magic.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M[A-I]|b3BlbnNzaC1rZXk)[A-Za-z0-9+/_-]{38,}={0,2}")
-HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
+# Where base64 of an ASN.1 sequence or of an OpenSSH key may begin: after no other such character,
+# but perhaps after a written line end. The same for a sequence in hex.
+ENCODED = re.compile(r"(?:M[A-I]|b3)(?:(?<![A-Za-z0-9+/_-]..)|(?<=\\[nrt]..))(?=(?:[A-Za-z0-9+/_-]|\\+/){14})")
+HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30(?=[0-9A-Fa-f]{14})")
+# One line of an encoded key (JSON may write / as \/), and what stands between two lines.
+BASE64_LINE = re.compile(r"(?:[A-Za-z0-9+/_-]|\\+/)++={0,2}")
+HEX_LINE = re.compile(r"[0-9A-Fa-f]++")
+LINE_END = re.compile(r"""[ \t"']*+(?:(?:[\r\n]|\\+[rn])[ \t"']*+)++""")
+LAYOUT = re.compile(r"""\\+[nrt]|[\\\s"']""")
 
 SEQUENCE, INTEGER = 0x30, 0x02
 OPENSSH = b"openssh-key-v1\0"
@@ -74,13 +82,61 @@ def private_key(data: bytes) -> bool:
 
 def from_base64(text: str) -> bytes:
     """Decode either alphabet, with or without padding; nothing if it isn't base64."""
-    text = "".join(text.split()).rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
+    text = LAYOUT.sub("", text).rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
     except binascii.Error:
         return b""
 
 
+def from_hex(text: str) -> bytes:
+    return bytes.fromhex(text[:len(text) // 2 * 2])
+
+
+def stated_size(data: bytes) -> int:
+    """How many bytes the key that begins with ``data`` has by its own lengths; 0 if it is none.
+    The first 8 bytes do for an ASN.1 sequence, an OpenSSH key must be there as a whole."""
+    if data.startswith(OPENSSH):
+        # Cipher, key derivation and its options; the number of keys; the public keys and the private part.
+        at = len(OPENSSH)
+        for _ in range(3):
+            at += 4 + int.from_bytes(data[at:at + 4])
+        left, at = int.from_bytes(data[at:at + 4]) + 1, at + 4
+        while left and at < len(data):
+            left, at = left - 1, at + 4 + int.from_bytes(data[at:at + 4])
+        return at if not left and at <= len(data) else 0
+    if len(data) < 8 or data[0] != SEQUENCE:
+        return 0
+    count = data[1] & 0x7F if data[1] & 0x80 else 0
+    if count > 4 or data[1] == 0x80 or data[2 + count] != INTEGER:
+        return 0
+    return 2 + count + (int.from_bytes(data[2:2 + count]) if count else data[1])
+
+
+def key_end(text: str, start: int, line: re.Pattern) -> int:
+    """Where the encoded key that begins at ``start`` ends, perhaps some lines on; 0 if there is none."""
+    decode, least = (from_hex, 64) if line is HEX_LINE else (from_base64, 40)
+    digits = lambda size: 2 * size if line is HEX_LINE else -(-4 * size // 3)
+    found = line.match(text, start)
+    first = LAYOUT.sub("", found[0]).rstrip("=")
+    opened = decode(first[:24]).startswith(OPENSSH)
+    wanted = 0 if opened else digits(stated_size(decode(first[:16])))
+    if not opened and wanted < least:
+        return 0
+    parts, ends, size = [], {}, 0
+    while found:
+        parts.append(LAYOUT.sub("", found[0]).rstrip("="))
+        size += len(parts[-1])
+        ends[size] = found.end()
+        gap = None if found[0].endswith("=") or (wanted and size >= wanted) else LINE_END.match(text, found.end())
+        found = gap and line.match(text, gap.end())
+    if opened:  # one without all its parts still counts where its first line ends
+        whole = "".join(parts)
+        wanted = digits(stated_size(decode(whole[:len(whole) // 4 * 4]) if len(whole) % 4 == 1 else decode(whole)))
+        wanted = wanted if wanted in ends else len(first)
+    return ends[wanted] if wanted in ends and private_key(decode("".join(parts)[:wanted])) else 0
+
+
 def signed_token(header: str) -> bool:
     try:
         content = json.loads(from_base64(header))
@@ -97,9 +153,8 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if "PRIVATE KEY-----" in text:
         found += [(m.start(), 3, m.end()) for m in PEM.finditer(text) if private_key(from_base64(m[2]))]
-    found += [(m.start(), 4, m.end()) for m in ENCODED.finditer(text) if private_key(from_base64(m[0]))]
-    found += [(m.start(), 5, m.end()) for m in HEX_KEY.finditer(text)
-              if len(m[0]) % 2 == 0 and private_key(bytes.fromhex(m[0]))]
+    for kind, begin, line in ((4, ENCODED, BASE64_LINE), (5, HEX_KEY, HEX_LINE)):
+        found += [(m.start(), kind, end) for m in begin.finditer(text) if (end := key_end(text, m.start(), line))]
     if "eyJ" in text:
         found += [(m.start(), 6, m.end()) for m in JWT.finditer(text) if signed_token(m[1])]
     return sorted(found)

@@ -90,6 +90,34 @@ def test_secrets_need_the_right_structure(text, kinds):
     assert (secrets.masked(f"so é {text} is", found) == "so é [secret] is") == bool(kinds)
 
 
+def ssh_strings(*parts: bytes) -> bytes:
+    return b"".join(len(p).to_bytes(4) + p for p in parts)
+
+
+def lines_of(key: bytes, end: str) -> str:
+    text = base64.b64encode(key).decode()
+    return end.join(text[i:i + 64] for i in range(0, len(text), 64))
+
+
+# Made up as well: a longer key, and one in the structure of OpenSSH.
+LONG_KEY = der(0x30, der(0x02, b"\0") + der(0x02, bytes(range(256))) + der(0x02, b"\1\0\1"))
+SSH_KEY = b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"") + (1).to_bytes(4) + ssh_strings(bytes(51), bytes(range(140)))
+
+
+@pytest.mark.parametrize("key", [KEY, LONG_KEY, SSH_KEY])
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\\n", "\\r\\n", "\\\\n", '\\n"\n    "'])
+def test_keys_are_found_over_line_ends(key, end):
+    body = lines_of(key, end)
+    pem = f"-----BEGIN PRIVATE KEY-----{end}{body}{end}-----END PRIVATE KEY-----"
+    for text, kinds in ((pem, {"pem", "key"}), (pem.replace("/", "\\/"), {"pem", "key"}), (body, {"key"})):
+        for before, after in (('{"k": "', '", "x": 1}'), (f"so{end}", f"{end}and so on")):
+            found = secrets.find_secrets(before + text + after)
+            assert {secrets.KINDS[k] for _, k, _ in found} == kinds
+            assert secrets.masked(before + text + after, found) == before + "[secret]" + after
+    cut = lines_of(key[:-9], end)
+    assert key is SSH_KEY or not secrets.find_secrets(f"so{end}{cut}{end}")
+
+
 def test_masking_keeps_rows_and_columns(spark, docs):
     found = secrets.without_secrets(spark, docs, "")
     assert found.columns == docs.columns
