@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockfeed.llm.components import components
-from stockfeed.llm.storage import corpus_table, likely_rows, saved
+from stockfeed.llm.storage import corpus_table, likely_rows, numbered_rows, saved
 from stockfeed.llm.text_arrays import blank_words, chunks, gram_hashes
 
 
@@ -232,6 +232,8 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id. Groups are those
-    of five-word n-grams with a similarity of 0.8 or more."""
-    groups = similar_groups(docs, JoinSettings(words=5, percent=80))
-    return docs.join(groups.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    of five-word n-grams with a similarity of 0.8 or more. Ids may be missing or repeated."""
+    rows = numbered_rows(docs)
+    groups = similar_groups(rows.select(F.col("row").alias("doc_id"), "text"), JoinSettings(words=5, percent=80))
+    kept = groups.where("component_id = doc_id").select(F.col("doc_id").alias("row"))
+    return rows.join(kept, "row", "left_semi").select(docs.columns)

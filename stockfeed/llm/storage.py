@@ -20,6 +20,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """The documents in a written table, with a number of their own in ``row`` that grows with
+    doc_id, nulls last. It tells rows apart whose doc_id is missing or repeated."""
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return saved(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def likely_rows(docs: DataFrame, ids: DataFrame, bits: int = 26) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``ids`` (one column), and perhaps a few more.
 

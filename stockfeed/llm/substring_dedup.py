@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockfeed.llm.storage import corpus_table, likely_rows, saved
+from stockfeed.llm.storage import corpus_table, likely_rows, numbered_rows, saved
 from stockfeed.llm.text_arrays import blank_words, chunks, gram_hashes, mix
 
 
@@ -296,9 +296,10 @@ def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with every repeated passage left only where it comes first. Documents of which
-    nothing remains go; ``n_chars`` is brought up to date."""
-    spans = shared_passages(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    names = docs.columns
+    nothing remains go; ``n_chars`` is brought up to date. Ids may be missing or repeated."""
+    rows, names = numbered_rows(docs), docs.columns
+    spans = (shared_passages(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "number")
+             .groupBy("number").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -307,7 +308,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], names=["row", "left"])
 
     rest = docs.drop("text").schema.simpleString()
-    joined = docs.join(spans, "doc_id", "left").select(
+    joined = rows.join(spans, F.col("row") == F.col("number"), "left").select(
         F.struct(*(c for c in names if c != "text")).alias("row"), "text", "spans")
     new = {"text": F.col("left"), "n_chars": F.char_length("left").cast("long")}
     return (joined.mapInArrow(cut, f"row {rest}, left string").where("left is null or trim(left) <> ''")

@@ -63,6 +63,18 @@ def test_near_copies_equal_brute_force(spark):
     assert without_near_duplicates(spark, rows, "").columns == rows.columns
 
 
+def test_missing_and_repeated_ids_lose_no_document_and_keep_no_copy(spark):
+    dice = random.Random(4)
+    a, b, c, d, shared = (" ".join(f"y{dice.randrange(10**6)}" for _ in range(90)) for _ in range(5))
+    rows = spark.createDataFrame([(None, a), (None, b), (1, c), (1, c), (2, d), (2, "short"), (None, d), (None, None)],
+                                 "doc_id long, text string")
+    left = without_near_duplicates(spark, rows, "").collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, [(None, a), (None, b), (1, c), (2, d), (2, "short"), (None, None)]))
+    rows = spark.createDataFrame([(1, f"{a} {shared}"), (3, f"{shared} {b}"), (3, c), (None, f"{d} {shared}")], "doc_id long, text string")
+    left = [(r.doc_id, r.text.strip()) for r in without_repeats(spark, rows, "").collect()]
+    assert sorted(left, key=str) == sorted([(1, f"{a} {shared}"), (3, b), (3, c), (None, d)], key=str)
+
+
 def test_matches_chain_in_order():
     own, other = np.array([0, 10, 20, 300, 310]), np.array([5, 15, 25, 2, 12])
     assert sorted(chain(own, other, 0.03)) == [[0, 1, 2], [3, 4]]
