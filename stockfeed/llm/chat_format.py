@@ -1,8 +1,9 @@
 """Turns conversations with quoted replies into threads of plain messages.
 
-Lines that start with ``>`` quote earlier messages, one level per mark. The passages quoted at
-each level are normalised and hashed, and joined to the first message of the conversation that
-says the same, as a whole or in one of its lines. A message replies to the one it quotes at the
+Lines that start with ``>`` quote earlier messages, one level per mark. Neighbouring lines of one
+level are one quotation, so a reply can quote several messages in turn. Each quotation is
+normalised and hashed, and joined to the first message of the conversation that says the same, as
+a whole or in one of its lines. A message replies to the one it quotes at the
 first level. Messages are then ordered by thread, without their quotes. Everything is built from
 Spark's own functions, and a conversation is never gathered in one place.
 """
@@ -29,18 +30,30 @@ def _level(line: Column) -> Column:
 
 
 def passages(messages: DataFrame) -> DataFrame:
-    """id, level and text of what each message says itself (level 0) and quotes (from 1)."""
+    """id, level, part and text of what each message says itself (level 0) and quotes (from 1).
+
+    Each quotation is a part of its level. Where there are several, all of the level comes first,
+    as part -1: a message with quotes in between may itself be quoted as a whole.
+    """
     line = F.col("line")
     lines = (messages.select("id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
              .select("id", "pos", _level(line).alias("level"), F.regexp_replace(line, MARKS, "").alias("line")))
-    ordered = F.array_sort(F.collect_list(F.struct("pos", "line")))
-    return lines.groupBy("id", "level").agg(F.array_join(F.transform(ordered, lambda x: x["line"]), "\n").alias("said"))
+    joined = lambda rows, name: F.array_join(F.transform(rows, lambda x: x[name]), "\n")
+    # Among the lines of a level, neighbours are as far from their place in the message.
+    parts = (lines.groupBy("id", "level").agg(F.array_sort(F.collect_list(F.struct("pos", "line"))).alias("lines"))
+             .select("id", "level", F.posexplode("lines").alias("place", "x"))
+             .groupBy("id", "level", (F.col("x.pos") - F.col("place")).alias("part"))
+             .agg(joined(F.array_sort(F.collect_list("x")), "line").alias("said")))
+    levels = parts.groupBy("id", "level").agg(F.array_sort(F.collect_list(F.struct("part", "said"))).alias("parts"))
+    whole = lambda part: F.array(F.struct(F.lit(part).alias("part"), joined(F.col("parts"), "said").alias("said")))
+    several = (F.col("level") > 0) & (F.size("parts") > 1)
+    return levels.select("id", "level", F.inline(F.when(several, F.concat(whole(-1), "parts")).otherwise(whole(0))))
 
 
 def link_quotations(conversations: DataFrame) -> DataFrame:
     """conv_id, thread, turn, role, reply_to, quoted_turns and text of every message.
 
-    ``reply_to`` is the turn quoted at the first level, null if nothing quoted is found earlier in
+    ``reply_to`` is the turn quoted first at the first level, null if nothing quoted is found earlier in
     the conversation. ``thread`` is the turn that began the exchange; messages sorted by thread and
     turn are in reply order. ``quoted_turns`` lists the turns found for all levels, nearest first.
     ``text`` has no quotes; null texts stay null. Repeated rows stay; messages without a
@@ -54,14 +67,18 @@ def link_quotations(conversations: DataFrame) -> DataFrame:
     keys = F.array_distinct(F.concat(F.array(_key(F.col("said"))), F.transform(F.split("said", "\n"), _key)))
     origins = (own.select("conv_id", "turn", F.explode(keys).alias("key")).where("key is not null")
                .groupBy("conv_id", "key").agg(F.min("turn").alias("origin")))
+    first_line = F.when(F.col("part") >= 0, _key(F.substring_index("said", "\n", 1)))
     quotes = said.where("level > 0").select(
-        "id", "conv_id", "turn", "level",
-        F.posexplode(F.array(_key(F.col("said")), _key(F.substring_index("said", "\n", 1)))).alias("part", "key"))
+        "id", "conv_id", "turn", "level", "part", F.posexplode(F.array(_key(F.col("said")), first_line)).alias("way", "key"))
+    turns = F.array_sort(F.collect_list(F.struct("part", "origin")))
     found = (quotes.join(origins, ["conv_id", "key"]).where("origin < turn")
-             .groupBy("id", "level").agg(F.min_by("origin", "part").alias("origin"))
-             .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("level", "origin"))).alias("found"))
-             .select("id", F.transform("found", lambda x: x["origin"]).alias("quoted_turns"),
-                     F.get(F.filter("found", lambda x: x["level"] == 1), F.lit(0))["origin"].alias("reply_to")))
+             .groupBy("id", "level", "part").agg(F.min_by("origin", "way").alias("origin"))
+             .groupBy("id", "level").agg(turns.alias("parts"))
+             .withColumn("parts", F.when(F.col("parts")[0]["part"] < 0, F.slice("parts", 1, 1)).otherwise(F.col("parts")))
+             .select("id", "level", F.array_distinct(F.transform("parts", lambda x: x["origin"])).alias("origins"))
+             .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("level", "origins"))).alias("found"))
+             .select("id", F.flatten(F.transform("found", lambda x: x["origins"])).alias("quoted_turns"),
+                     F.get(F.filter("found", lambda x: x["level"] == 1), F.lit(0))["origins"][0].alias("reply_to")))
     linked = messages.join(found, "id", "left").join(own.select("id", "said"), "id", "left")
 
     result = linked.join(threads(linked), ["conv_id", "turn"], "left")

@@ -105,3 +105,13 @@ def test_quoted_replies_become_threads(spark):
         0: (0, None, "How are you?"), 1: (1, None, "Other topic"), 2: (0, 0, "Fine"), 3: (0, 2, "Good"),
         4: (4, None, None), 5: (5, None, "x"), 6: (6, None, "lost")}
     assert got[3].quoted_turns == [2, 0]
+
+
+def test_every_message_quoted_in_turn_is_found(spark):
+    # Made-up chat turns.
+    turns = [(1, 0, "a", "Is it red?"), (1, 1, "b", "Is it large?\nOr small?"), (1, 2, "a", "Who asks?"),
+             (1, 3, "c", "> Is it red?\nYes.\n> Is it large?\n> Or small?\nNo.\n> Who asks?\nMe."),
+             (1, 4, "a", "> Yes.\n>> Who asks?\n> No.\n> Me.\nGood.")]
+    got = {r.turn: r for r in link_quotations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
+    assert (got[3].quoted_turns, got[3].reply_to, got[3].text) == ([0, 1, 2], 0, "Yes.\nNo.\nMe.")
+    assert (got[4].quoted_turns, got[4].reply_to, got[4].text) == ([3, 2], 3, "Good.")
