@@ -50,8 +50,8 @@ def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def seeds_of(texts: list[str], settings: PassageSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes and word positions of each text's seeds."""
+def seeds_of(texts: list[str], settings: PassageSettings) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Numbered hashes, plain hashes and word positions of each text's seeds."""
     size, most = settings.seed_words, np.uint64(2**64 - 1)
     for chunk in chunks(texts):
         _, _, words, first = blank_words(chunk)
@@ -65,7 +65,7 @@ def seeds_of(texts: list[str], settings: PassageSettings) -> Iterator[tuple[np.n
         chosen = np.flatnonzero((sliding(least, settings.window, np.maximum) == grams) & (grams != most))
         bounds = np.searchsorted(chosen, first)
         for a, b, start in zip(bounds[:-1].tolist(), bounds[1:].tolist(), first.tolist()):
-            yield numbered(grams[chosen[a:b]]), chosen[a:b] - start
+            yield numbered(grams[chosen[a:b]]), grams[chosen[a:b]], chosen[a:b] - start
 
 
 def numbered(seeds: np.ndarray) -> np.ndarray:
@@ -83,19 +83,21 @@ def numbered(seeds: np.ndarray) -> np.ndarray:
 
 
 def seed_table(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """doc, seeds and their word positions for each text."""
+    """doc, seeds, their word positions, and the plain seed of each later occurrence (else null)."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(seeds_of([t or "" for t in batch["text"].to_pylist()], settings))
-            ends = pa.array(np.concatenate(([0], np.cumsum([len(s) for s, _ in found]))).astype(np.int32))
-            seeds, places = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0), np.zeros(0))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.ListArray.from_arrays(ends, pa.array(seeds.astype(np.uint64).view(np.int64))),
-                 pa.ListArray.from_arrays(ends, pa.array(places.astype(np.int32)))], names=["doc", "seeds", "places"])
+            ends = pa.array(np.concatenate(([0], np.cumsum([len(f[0]) for f in found]))).astype(np.int32))
+            seeds, plain, places = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.uint64),) * 3
+            columns = (pa.array(seeds.view(np.int64)), pa.array(places.astype(np.int32)),
+                       pa.array(plain.view(np.int64), mask=seeds == plain))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.ListArray.from_arrays(ends, c) for c in columns)],
+                                             names=["doc", "seeds", "places", "plain"])
 
-    return docs.select("doc_id", "text").mapInArrow(sample, f"doc {kind}, seeds array<long>, places array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        sample, f"doc {kind}, seeds array<long>, places array<int>, plain array<long>")
 
 
 def chain(own: np.ndarray, other: np.ndarray, gap_cost: float) -> list[list[int]]:
@@ -137,8 +139,24 @@ def chain(own: np.ndarray, other: np.ndarray, gap_cost: float) -> list[list[int]
     return found
 
 
+def even_parts(own: np.ndarray, other: np.ndarray, settings: PassageSettings) -> Iterator[slice]:
+    """Cut a chain where one side skips more words than a passage of its length may differ in.
+    Such a chain joins separate passages, and as one it would never be alike enough."""
+    waiting = [(0, len(own))]
+    while waiting:
+        a, b = waiting.pop()
+        skips = np.abs(np.diff(own[a:b] - other[a:b]))
+        length = max(own[b - 1] - own[a], other[b - 1] - other[a]) + settings.seed_words
+        if len(skips) and skips.max() > (1 - settings.identity) * length:
+            cut = a + int(skips.argmax()) + 1
+            waiting += [(a, cut), (cut, b)]
+        else:
+            yield slice(a, b)
+
+
 def chained(matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """One row per chain: doc, copy_of, and the matched positions in both."""
+    """One row per chain: doc, copy_of, and the matched positions in both. Matches of further copies
+    with a single one (``again``) are chained apart from the others."""
     kind = matches.schema["doc"].dataType.simpleString()
     ints = pa.list_(pa.int32())
 
@@ -148,14 +166,15 @@ def chained(matches: DataFrame, settings: PassageSettings) -> DataFrame:
             for row, pairs in enumerate(batch["matches"]):
                 own, other = (pairs.values.field(i).to_numpy() for i in (0, 1))
                 for links in chain(own, other, settings.gap_cost):
-                    rows.append(row)
-                    owns.append(own[links])
-                    others.append(other[links])
+                    for part in even_parts(own[links], other[links], settings):
+                        rows.append(row)
+                        owns.append(own[links][part])
+                        others.append(other[links][part])
             rows = pa.array(rows, pa.int32())
             yield pa.RecordBatch.from_arrays([batch["doc"].take(rows), batch["copy_of"].take(rows), pa.array(owns, ints),
                                               pa.array(others, ints)], names=["doc", "copy_of", "own", "other"])
 
-    grouped = matches.groupBy("doc", "copy_of").agg(F.array_sort(F.collect_list(F.struct("own", "other"))).alias("matches"))
+    grouped = matches.groupBy("doc", "copy_of", "again").agg(F.array_sort(F.collect_list(F.struct("own", "other"))).alias("matches"))
     return grouped.mapInArrow(link, f"doc {kind}, copy_of {kind}, own array<int>, other array<int>")
 
 
@@ -230,22 +249,41 @@ def align(a: np.ndarray, b: np.ndarray, own: np.ndarray, other: np.ndarray, size
     return own[0] - left, a_end + right, other[0] - left, b_end + right, same
 
 
+def first_matches(table: DataFrame) -> DataFrame:
+    """Every seed that an earlier document holds too, matched with the first such document:
+    doc, copy_of, own, other, again, the plain seed, and how many documents hold it."""
+    seeds = table.select("doc", F.explode(F.arrays_zip("seeds", "places", "plain")).alias("s")).select(
+        "doc", F.col("s.seeds").alias("seed"), F.col("s.places").alias("place"), F.col("s.plain").alias("plain"))
+    holders = (seeds.groupBy("seed").agg(F.min("doc").alias("copy_of"), F.max("doc").alias("last"), F.count("*").alias("n"))
+               .where("copy_of < last").drop("last"))
+    held = saved(seeds.join(holders, "seed"), "shared_seeds")
+    first = held.where("doc = copy_of").select("seed", F.col("place").alias("other"))
+    columns = ["doc", "copy_of", F.col("place").alias("own"), "other"]
+    in_step = held.where("doc <> copy_of").join(first, "seed").select(
+        *columns, F.lit(False).alias("again"), F.coalesce("plain", "seed").alias("seed"), "n")
+    # A text may hold a passage more often than any earlier one: its further copies repeat the first.
+    further = (seeds.where("plain is not null").join(holders.select("seed", "copy_of"), "seed", "left")
+               .where("copy_of is null or copy_of = doc").select("doc", "place", F.col("plain").alias("seed")))
+    origin = held.where("doc = copy_of and plain is null").select("seed", "copy_of", F.col("place").alias("other"), "n")
+    return in_step.unionByName(further.join(origin, "seed").where("doc <> copy_of").select(
+        *columns, F.lit(True).alias("again"), "seed", "n"))
+
+
 def shared_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """doc_id, start, end, copy_of, copy_start, copy_end and identity of each repeated passage.
 
     Positions count words from 0, ends exclusive; ``copy_of`` is an earlier document (smaller
     doc_id) that holds the passage too. Null, blank and short texts share nothing; repetition
-    inside one document isn't reported. Only doc_id and text are read.
+    inside one document isn't reported, but every copy of what an earlier document holds is.
+    Only doc_id and text are read.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
     table = saved(seed_table(docs, settings), "seeds")
-    seeds = table.select("doc", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
-        "doc", F.col("s.seeds").alias("seed"), F.col("s.places").alias("place"))
-    holders = (seeds.groupBy("seed").agg(F.min("doc").alias("copy_of"), F.max("doc").alias("last"))
-               .where("copy_of < last").drop("last"))
-    held = saved(seeds.join(holders, "seed"), "shared_seeds")
-    first = held.where("doc = copy_of").groupBy("seed").agg(F.min("place").alias("other"))
-    matches = held.where("doc <> copy_of").join(first, "seed").select("doc", "copy_of", F.col("place").alias("own"), "other")
+    return aligned(docs, first_matches(table), settings).distinct()
+
+
+def aligned(docs: DataFrame, matches: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The passages that chains of ``matches`` lead to, as ``shared_passages`` returns them."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
     chains = saved(chained(matches, settings).withColumn("chain", F.monotonically_increasing_id()), "chains")
 
     def part(doc: str, side: int, places: str) -> DataFrame:

@@ -96,6 +96,16 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert shared_passages(rows.limit(0)).count() == 0
 
 
+def test_every_copy_of_an_earlier_passage_is_found(spark):
+    dice = random.Random(5)
+    text = lambda n: " ".join(f"z{dice.randrange(10**6)}" for _ in range(n))
+    passage = text(60)
+    rows = [(1, f"{text(30)} {passage}"), (2, " ".join([text(20), passage, text(15), passage, text(10), passage]))]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.end, r.copy_of, r.copy_start, r.copy_end) for r in found) == [
+        (2, start, start + 60, 1, 30, 90) for start in (20, 95, 165)]
+
+
 def test_quoted_replies_become_threads(spark):
     # Made-up chat turns.
     turns = [(1, 0, "user", "How are you?"), (1, 1, "user", "Other topic"), (1, 2, "bot", "> how are  you\nFine"),
