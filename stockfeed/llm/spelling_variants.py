@@ -110,31 +110,33 @@ def _trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The paths of all words with the nodes at which words part, and the edges between these.
 
     A path is a word between marks, forwards (">word.") or backwards ("<drow."), so every word ends
-    in a leaf. An edge has its letters and leads to a node, or to the word that ends there.
+    in a leaf. An edge has its letters and leads to a node, or to the word that ends there; ``onward``
+    has a bit set for each letter that goes on from the node.
     """
     both = F.explode(F.array(F.concat(F.lit(">"), "word", F.lit(".")), F.concat(F.lit("<"), F.reverse("word"), F.lit("."))))
     paths = saved(words.select("word", "n", both.alias("path")).withColumn("id", F.monotonically_increasing_id()), "paths")
     node = Window.partitionBy("node")
     parting = (paths.select("id", "path").mapInPandas(_prefixes, "id long, depth int, node long, letter int")
-               .select("id", "depth", "node", F.min("letter").over(node).alias("low"), F.max("letter").over(node).alias("high"))
-               .where("low < high").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("depth", "node"))).alias("nodes")))
+               .select("id", "depth", "node", F.min("letter").over(node).alias("low"), F.max("letter").over(node).alias("high"),
+                       F.bit_or(F.expr("shiftleft(1L, letter % 64)")).over(node).alias("letters"))
+               .where("low < high").groupBy("id")
+               .agg(F.sort_array(F.collect_list(F.struct("depth", "node", "letters"))).alias("nodes")))
     paths = saved(paths.join(parting, "id"), "parting_paths")
     edges = (paths.select("*", F.posexplode("nodes").alias("k", "here"))
              .withColumn("next", F.expr("get(nodes, k + 1)"))
              .select("here.node", F.expr("substring(path, here.depth + 1, coalesce(next.depth, length(path)) - here.depth)").alias("letters"),
-                     F.col("next.node").alias("child"), F.expr("if(next is null, word, null)").alias("other"),
+                     F.col("next.node").alias("child"), F.col("next.letters").alias("onward"), F.expr("if(next is null, word, null)").alias("other"),
                      F.expr("if(next is null, n, null)").alias("other_n")).distinct())
     return paths, saved(edges, "edges")
 
 
 # What a state becomes at an edge: the edge's letters are read as they are, or the first of them
-# replaces the word's next letter, comes before it, or follows it when that one is left out.
+# replaces the word's next letter, or follows it when that one is left out. An inserted letter is
+# one that the other word leaves out.
 _STEPS = """filter(array(
     if(substring(path, position + 1, length(letters)) = letters, struct(position + length(letters) as position, edits), null),
     if(edits = 0 and not same and substring(path, position + 2, length(letters) - 1) = substring(letters, 2),
        struct(position + length(letters) as position, 1 as edits), null),
-    if(edits = 0 and not same and substring(path, position + 1, length(letters) - 1) = substring(letters, 2),
-       struct(position + length(letters) - 1 as position, 1 as edits), null),
     if(edits = 0 and not same and substring(path, position + 2, length(letters)) = letters,
        struct(position + length(letters) + 1 as position, 1 as edits), null)), step -> step is not null)"""
 
@@ -152,14 +154,16 @@ def near_words(words: DataFrame) -> DataFrame:
     while True:
         level = (states.join(edges, "node")
                  .withColumn("same", F.expr("substring(path, position + 1, 1) = substring(letters, 1, 1)"))
-                 .selectExpr("word", "n", "path", "child as node", "other", "other_n", f"inline({_STEPS})")
-                 .where("node is not null or (edits = 1 and position = length(path))"))
+                 .selectExpr("word", "n", "path", "child as node", "onward", "other", "other_n", f"inline({_STEPS})")
+                 .where("if(node is null, edits = 1 and position = length(path), "
+                        "getbit(onward, ascii(substring(path, position + 1, 1)) % 64) = 1)"))
         level = saved(level, "level")
         # Nodes are hashes, so the words themselves are compared at the end.
         found.append(level.where("other is not null and levenshtein(word, other) = 1").select("word", "n", "other", "other_n"))
         states = level.where("node is not null").select("word", "n", "path", "position", "node", "edits")
         if states.isEmpty():
-            return reduce(DataFrame.unionByName, found).distinct()
+            pairs = reduce(DataFrame.unionByName, found)
+            return pairs.union(pairs.select("other", "other_n", "word", "n")).distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
