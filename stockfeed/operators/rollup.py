@@ -111,7 +111,8 @@ def stock_rollup(stock: DataFrame | None, styles: DataFrame, lookups: DataFrame,
                original inner joins did
     corrected  the whitelist only filters; repeated header rows and (code, F7) colour
                rows count once
-    lenient    as legacy, with every code matched ignoring case and trailing blanks
+    lenient    as legacy, with every code matched ignoring case and trailing blanks; REF and
+               the style in new_style are in upper case
 
     ``colour_sums`` (from ``per_colour_sums``) replaces ``stock`` when the stock has been
     summed per colour already, for example drop by drop in a stream.
@@ -129,14 +130,13 @@ def stock_rollup(stock: DataFrame | None, styles: DataFrame, lookups: DataFrame,
         (F.upper("code") if lenient else F.col("code")).alias("_col"), "F7")
     colours = _copies(colours, ["_col", "F7"], "_c", multiply)
 
-    headers = styles.select(key("REF").alias("_ref"), "REF", *HEADER_COLUMNS).where(
-        F.col("_ref").isNotNull())
+    headers = styles.select(key("REF").alias("_ref"), (key("REF") if lenient else F.col("REF")).alias("REF"),
+                            *HEADER_COLUMNS).where(F.col("_ref").isNotNull())
     headers = _copies(headers, ["_ref", "REF", *HEADER_COLUMNS], "_h", multiply)
 
     joined = per_colour.join(listed, "_ref").join(colours, "_col").join(headers, "_ref")
-    prefix = code_key("REF") if lenient else F.col("_ref")
     copies = F.col("_w") * F.col("_c") * F.col("_h")
     sums = ([F.sum(F.col(f"_q{i}") * copies).alias(q) for i, q in enumerate(QTY_COLUMNS, 1)]
             + [F.sum(F.col(f"_l{i}") * copies).alias(ly) for i, ly in enumerate(LY_COLUMNS, 1)])
-    return (joined.withColumn("new_style", F.concat(prefix, F.col("F7")))
+    return (joined.withColumn("new_style", F.concat("_ref", "F7"))
             .groupBy(*GROUP_KEY).agg(*sums))

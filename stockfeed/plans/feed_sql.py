@@ -336,7 +336,7 @@ LENIENT_KEY_MATCH_SQL = _with(LINES, BODY_TOKENS, LEGACY_CODES, """new_styles AS
   SELECT DISTINCT upper(rtrim(c.SKU)) AS SKU FROM codes c
   WHERE NOT EXISTS (SELECT 1 FROM listed_styles l WHERE upper(rtrim(l.SKU)) = upper(rtrim(c.SKU))))""",
                               WHITELIST, f"""rollup AS (
-  SELECT rtrim(s.REF) || c.F7 AS new_style, s.REF, s.LASTDELV, s.SELL, s.REM, s.REM2, s.USER1,
+  SELECT upper(rtrim(s.REF)) || c.F7 AS new_style, upper(rtrim(s.REF)) AS REF, s.LASTDELV, s.SELL, s.REM, s.REM2, s.USER1,
     {_QTY_SUMS}
   FROM branch_stock b
   JOIN styles s ON upper(rtrim(b.REF)) = upper(rtrim(s.REF))
@@ -344,5 +344,5 @@ LENIENT_KEY_MATCH_SQL = _with(LINES, BODY_TOKENS, LEGACY_CODES, """new_styles AS
     ON upper(rtrim(b.COLOUR)) = upper(c.code)
   JOIN whitelist w ON upper(rtrim(b.REF)) = upper(rtrim(w.SKU))
   WHERE upper(rtrim(b.BRANCH)) IN ('A', 'G')
-  GROUP BY rtrim(s.REF) || c.F7, s.REF, s.LASTDELV, s.SELL, s.REM, s.REM2, s.USER1)""",
+  GROUP BY upper(rtrim(s.REF)), c.F7, s.LASTDELV, s.SELL, s.REM, s.REM2, s.USER1)""",
                               select="SELECT * FROM rollup")

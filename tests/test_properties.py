@@ -175,14 +175,13 @@ def test_published_feed_equals_lazy_feed(spark, tables_dir):
 def test_lenient_rollup_ignores_the_case_of_codes(spark, tables_dir):
     from stockfeed.operators.rollup import LENIENT
     t = Tables(spark, tables_dir)
-    upper = t.replace(
-        branch_stock=t.branch_stock.withColumn("REF", F.upper("REF")).withColumn("BRANCH", F.lower("BRANCH")),
-        lookups=t.lookups.withColumn("KEY", F.lower("KEY")),
-        listed_styles=t.listed_styles.withColumn("SKU", F.lower("SKU")))
-    sums = [f"qty{i}" for i in range(1, 14)] + [f"ly{i}" for i in range(1, 14)]
 
-    def by_style(tables):
-        groups = fp.rollup(tables, FeedSettings(), mode=LENIENT)
-        return as_multiset(groups.select(F.upper("new_style"), "REF", "LASTDELV", "SELL", *sums).collect())
+    def recased(change, line):
+        return t.replace(
+            branch_stock=t.branch_stock.withColumns({c: change(c) for c in ("REF", "COLOUR", "BRANCH")}),
+            styles=t.styles.withColumn("REF", change("REF")), lookups=t.lookups.withColumn("KEY", change("KEY")),
+            listed_styles=t.listed_styles.withColumn("SKU", change("SKU")),
+            web_export=t.web_export.withColumn("line", line("line")))
 
-    assert by_style(t) == by_style(upper)
+    groups = lambda tables: as_multiset(fp.rollup(tables, FeedSettings(), mode=LENIENT).collect())
+    assert groups(t) == groups(recased(F.lower, F.lower)) == groups(recased(F.upper, F.upper))
