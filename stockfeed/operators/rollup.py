@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockfeed.functions.codes import code_key, lenient_key
 from stockfeed.operators.dimensions import colour_dimension
@@ -74,10 +75,7 @@ SUM_COLUMNS = [f"_q{i}" for i in range(1, len(GROSS_COLUMNS) + 1)] + \
 
 def per_colour_sums(stock: DataFrame, branches: Sequence[str], lenient: bool = False) -> DataFrame:
     """Selling-branch stock summed per (style key ``_ref``, colour key ``_col``): ``_q1``..
-    ``_q13`` and ``_l1``..``_l13``; a slot summed over NULLs only stays NULL.
-
-    The sums are additive: sums of several stock drops, summed again with
-    ``merge_colour_sums``, equal the sums of all their rows."""
+    ``_q13`` and ``_l1``..``_l13``; a slot summed over NULLs only stays NULL."""
     key = lenient_key if lenient else code_key
     sums = ([F.sum(g).alias(f"_q{i}") for i, g in enumerate(GROSS_COLUMNS, 1)]
             + [F.sum(r).alias(f"_l{i}") for i, r in enumerate(RESERVED_COLUMNS, 1)])
@@ -88,9 +86,34 @@ def per_colour_sums(stock: DataFrame, branches: Sequence[str], lenient: bool = F
             .groupBy("_ref", "_col").agg(*sums))
 
 
-def merge_colour_sums(partials: DataFrame) -> DataFrame:
-    """Combine per-colour sums of several stock drops into one row per (style, colour)."""
-    return partials.groupBy("_ref", "_col").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
+STOCK_SUMS = T.StructType(
+    [T.StructField("REF", T.StringType()), T.StructField("COLOUR", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in [*QTY_COLUMNS, *LY_COLUMNS, "stock_rows"]])
+
+
+def stock_sums(stock: DataFrame, branches: Sequence[str]) -> DataFrame:
+    """Selling-branch stock per REF and COLOUR, without their trailing blanks: quantities summed
+    to qty1..qty13 and ly1..ly13, and the number of rows. NULL keys are kept.
+
+    The sums are additive: those of several drops, merged with ``merge_stock_sums``, equal the
+    sums of all their rows."""
+    sums = [F.sum(c).alias(s) for c, s in zip([*GROSS_COLUMNS, *RESERVED_COLUMNS], [*QTY_COLUMNS, *LY_COLUMNS])]
+    return (selling_branch_stock(stock, branches)
+            .groupBy(code_key("REF").alias("REF"), code_key("COLOUR").alias("COLOUR"))
+            .agg(*sums, F.count(F.lit(1)).alias("stock_rows")))
+
+
+def merge_stock_sums(partials: DataFrame) -> DataFrame:
+    """Combine stock sums of several drops into one row per REF and COLOUR."""
+    return partials.groupBy("REF", "COLOUR").agg(
+        *[F.sum(c).alias(c) for c in [*QTY_COLUMNS, *LY_COLUMNS, "stock_rows"]])
+
+
+def colour_sums(sums: DataFrame) -> DataFrame:
+    """Stock sums as ``stock_rollup`` takes them in place of stock rows."""
+    return sums.where("REF is not null and COLOUR is not null").select(
+        F.col("REF").alias("_ref"), F.col("COLOUR").alias("_col"),
+        *(F.col(c).alias(s) for c, s in zip([*QTY_COLUMNS, *LY_COLUMNS], SUM_COLUMNS)))
 
 
 def _copies(df: DataFrame, keys: Sequence[str | Column], name: str, count_copies: bool) -> DataFrame:

@@ -26,9 +26,9 @@ DEFAULT = FeedSettings()
 
 
 def run_in_work_folder(spark: SparkSession, tables_dir: str, name: str,
-                       settings: FeedSettings = DEFAULT, chunked: bool = False) -> FeedRun:
+                       settings: FeedSettings = DEFAULT, chunked: bool = False, one_file: bool = False) -> FeedRun:
     """Run the feed job with its own whitelist table and output folder."""
-    return run_feed(spark, Tables(spark, tables_dir), work_path(spark, name), settings, chunked)
+    return run_feed(spark, Tables(spark, tables_dir), work_path(spark, name), settings, chunked, one_file=one_file)
 
 
 def stock_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def chunk_manifest(spark: SparkSession, tables_dir: str,
 def feed_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy feed written as one quoted CSV file (quotes doubled), read back."""
     settings = replace(DEFAULT, escape_quotes=True)
-    return run_in_work_folder(spark, tables_dir, "feed_roundtrip", settings).files(spark)
+    return run_in_work_folder(spark, tables_dir, "feed_roundtrip", settings, one_file=True).files(spark)
 
 
 def feed_chunked_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

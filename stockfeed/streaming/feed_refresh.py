@@ -5,9 +5,8 @@ feed job runs over everything landed so far (plus the static tables), syncs the
 before its rollup and publishes a new version. Readers keep the previous version until the
 new one is complete.
 
-A stock batch is landed as its selling-branch sums per (style, colour), not as raw rows:
-the sums are additive, so a refresh re-aggregates the small per-batch sums of all landed
-drops instead of rescanning every landed stock row.
+A stock batch is landed as its selling-branch sums per (style, colour), which are folded into
+one table now and then, so a refresh reads small sums instead of every landed stock row.
 """
 
 from __future__ import annotations
@@ -15,52 +14,51 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stockfeed.operators.listing import web_style_codes, web_style_codes_corrected
-from stockfeed.operators.rollup import SUM_COLUMNS, merge_colour_sums, per_colour_sums
-from stockfeed.plans.run import current_feed, run_feed
+from stockfeed.operators.rollup import colour_sums
+from stockfeed.plans.run import current_feed, feed_output, run_feed
 from stockfeed.session import work_path
 from stockfeed.settings import FeedSettings
 from stockfeed.sources.tables import Tables
 from stockfeed.streaming.landing import LandingZone, single_file_glob, table_stream, whole_drops
-
-COLOUR_SUMS = T.StructType(
-    [T.StructField("_ref", T.StringType()), T.StructField("_col", T.StringType())]
-    + [T.StructField(c, T.LongType()) for c in SUM_COLUMNS])
+from stockfeed.streaming.stock_sums import FoldedSums
 
 
 class FeedRefresher:
-    """Landed stock and export lines under ``root``, and the feed published from them."""
+    """Landed stock and export lines under ``root``, and the feed published from them.
+
+    ``keep`` feeds stay readable; older ones that this run published are removed.
+    """
 
     def __init__(self, spark: SparkSession, tables: Tables, root: str,
-                 settings: FeedSettings = FeedSettings()):
+                 settings: FeedSettings = FeedSettings(), fold_every: int = 20, keep: int = 2):
         self.spark = spark
         self.tables = tables
         self.root = root.rstrip("/")
         self.settings = settings
-        self.stock = LandingZone(spark, self.root, "branch_stock_sums", COLOUR_SUMS)
+        self.keep = keep
+        self.output = feed_output(spark, self.root)
+        self.stock = FoldedSums(spark, f"{self.root}/stock_sums", settings.branches, fold_every)
         self.lines = LandingZone(spark, self.root, "web_export")
         self._lock = threading.Lock()
 
     def refresh(self) -> None:
         """Run the feed job over everything landed so far and publish it."""
-        with self._lock:
+        with self._lock, self.stock.reading() as sums:
             lines = self.lines.read()
             tables = self.tables.replace(web_export=lines)
             codes = (web_style_codes(lines, body_start_line=0) if self.settings.legacy
                      else web_style_codes_corrected(lines))
             run_feed(self.spark, tables, self.root, self.settings,
                      whitelist_path=f"{self.root}/whitelist", codes=codes,
-                     colour_sums=merge_colour_sums(self.stock.read()))
+                     colour_sums=colour_sums(sums), output=self.output)
+            self.output.retire(self.keep)
 
-    def _on(self, name: str, zone: LandingZone):
+    def _on(self, name: str, zone: LandingZone | FoldedSums):
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            batch = whole_drops(batch, name)
-            if zone is self.stock:
-                batch = per_colour_sums(batch, self.settings.branches).select(*COLOUR_SUMS.fieldNames())
-            zone.land(batch, batch_id)
+            zone.land(whole_drops(batch, name), batch_id)
             self.refresh()
         return on_batch
 
