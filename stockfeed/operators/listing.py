@@ -8,19 +8,20 @@ The legacy reader split the whole body at tabs and took, from every token holdin
 feed, the first six characters of the text before that line feed when it was longer than
 six. Here the same tokens are found line by line: a token starts after every tab (and at
 the start of the body), and it holds a line feed when it holds one itself or runs past the
-end of a line that is not the body's last. Token numbers come from a running count of
-tabs, computed block by block, so no export has to fit in one task.
+end of a line that is not the body's last. So a line is reduced to its number of tabs and the
+codes it may hold before anything is shuffled. Token numbers come from the tabs of earlier
+lines, counted block by block, so no export has to fit in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockfeed.functions.codes import code_key
-from stockfeed.operators.distribution import running_total
 
-# Line numbers per block of the running tab count.
+# Line numbers per block, within which one task counts tabs.
 LINE_BLOCK = 100_000
 
 # Length of a style code, the first characters of a SKU.
@@ -29,29 +30,66 @@ STYLE_CODE_LENGTH = 6
 TAB = "\t"
 LF = "\n"
 
+# What ``line_codes`` gives.
+LINE_CODES = T.StructType([
+    T.StructField("export_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
+    T.StructField("tabs", T.LongType()),
+    T.StructField("codes", T.ArrayType(T.StructType([
+        T.StructField("field", T.LongType()), T.StructField("text", T.StringType()),
+        T.StructField("broken", T.BooleanType())])))])
 
-def export_lines(web_export: DataFrame) -> DataFrame:
-    """Distinct (export_id, line_no) lines with their fetch time; replays collapse.
-    ``line_block`` is the block of LINE_BLOCK line numbers that the rows are hashed on."""
-    blocked = web_export.select(
-        "export_id", "line_no", "fetched_at", "line",
-        F.floor(F.col("line_no") / F.lit(LINE_BLOCK)).alias("_blk"))
-    # Copies of a line are equal in every column, so a whole-row distinct removes them
-    # with a hash aggregate. Hashing on (export, block) first lets the dedup and the
-    # per-block windows share one shuffle, and spreads a large export over many tasks.
-    return blocked.repartition("export_id", "_blk").distinct().withColumnRenamed("_blk", "line_block")
 
+def _tab_count(line: F.Column) -> F.Column:
+    return (F.length(line) - F.length(F.replace(line, F.lit(TAB), F.lit("")))).cast("bigint")
 
-def export_bounds(lines: DataFrame) -> DataFrame:
-    """Per export: first and last line number and fetch time (one row per export)."""
-    return lines.groupBy("export_id").agg(
-        F.min("line_no").alias("first_line"),
-        F.max("line_no").alias("last_line"),
-        F.max("fetched_at").alias("fetched_at"))
 
+def _code_at(field: F.Column, number: F.Column) -> F.Column:
+    """The start of a field up to a line feed, one character longer than a code."""
+    return F.struct(number.cast("bigint").alias("field"),
+                    F.substring(F.substring_index(field, LF, 1), 1, STYLE_CODE_LENGTH + 1).alias("text"),
+                    (F.instr(field, LF) > 0).alias("broken"))
 
-def _tab_count(line: F.Column) -> F.Column:
-    return (F.length(line) - F.length(F.replace(line, F.lit(TAB), F.lit("")))).cast("bigint")
+
+def line_codes(web_export: DataFrame) -> DataFrame:
+    """(export_id, line_no, tabs, codes) for each stored line, replays included.
+
+    ``codes`` holds the fields that give a code if the line's place in the body allows it: the
+    last one, and those with a line feed of their own.
+    """
+    line = F.col("line")
+    tabs = _tab_count(line)
+    broken = F.filter(F.transform(F.split(line, TAB, -1), _code_at), lambda c: c["broken"] & (c["field"] < tabs))
+    last = F.array(_code_at(F.substring_index(line, TAB, -1), tabs))
+    codes = F.when(F.instr(line, LF) > 0, F.concat(broken, last)).otherwise(last)
+    return web_export.select("export_id", "line_no", tabs.alias("tabs"),
+                             F.filter(codes, lambda c: F.length(c["text"]) > STYLE_CODE_LENGTH).alias("codes"))
+
+
+def codes_of_lines(lines: DataFrame, body_start_line: int | None = None) -> DataFrame:
+    """Legacy style codes (export_id, token_no, SKU) from the ``line_codes`` of whole exports."""
+    block = F.floor(F.col("line_no") / F.lit(LINE_BLOCK)).alias("block")
+    # Without this filter each of the two uses of the lines gets another one, and scans for itself.
+    lines = lines.select("*", block).where("export_id is not null and block is not null")
+    lines = lines.repartition("export_id", "block").distinct()
+
+    export = Window.partitionBy("export_id")
+    earlier_blocks = export.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("export_id", "block")
+              .agg(F.sum("tabs").alias("tabs"), F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+              .select("export_id", "block", F.coalesce(F.sum("tabs").over(earlier_blocks), F.lit(0)).alias("earlier"),
+                      F.min("first").over(export).alias("first_line"), F.max("last").over(export).alias("last_line")))
+
+    earlier_lines = (Window.partitionBy("export_id", "block").orderBy("line_no")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    found = (lines.withColumn("before", F.coalesce(F.sum("tabs").over(earlier_lines), F.lit(0)))
+             .where(F.size("codes") > 0).join(blocks, ["export_id", "block"])
+             .select("*", F.explode("codes").alias("code")))
+    first = F.col("first_line") if body_start_line is None else F.lit(body_start_line)
+    starts_token = (F.col("code.field") > 0) | (F.col("line_no") == first)
+    holds_lf = F.col("code.broken") | (F.col("line_no") != F.col("last_line"))
+    return found.where(starts_token & holds_lf).select(
+        "export_id", (F.col("earlier") + F.col("before") + F.col("code.field") + 1).cast("bigint").alias("token_no"),
+        F.substring("code.text", 1, STYLE_CODE_LENGTH).alias("SKU"))
 
 
 def web_style_codes(web_export: DataFrame, body_start_line: int | None = None) -> DataFrame:
@@ -61,23 +99,7 @@ def web_style_codes(web_export: DataFrame, body_start_line: int | None = None) -
     instead (0, the header), for exports whose lines are still arriving: then a code, once
     found, stays found when more lines land, because more lines only add line feeds.
     """
-    lines = export_lines(web_export).withColumn("tabs", _tab_count(F.col("line")))
-    bounds = export_bounds(lines).drop("fetched_at")
-    counted = running_total(lines, ["export_id"], "line_no", "tabs", "tabs_through", LINE_BLOCK,
-                            block_col="line_block")
-    segments = (counted.join(bounds, "export_id")
-                .select("export_id", "line_no", "first_line", "last_line", "tabs",
-                        (F.col("tabs_through") - F.col("tabs")).alias("tabs_before"),
-                        F.posexplode(F.split(F.col("line"), TAB, -1)).alias("j", "segment")))
-    first = F.col("first_line") if body_start_line is None else F.lit(body_start_line)
-    starts_token = (F.col("j") > 0) | (F.col("line_no") == first)
-    holds_lf = (F.instr("segment", LF) > 0) | (
-        (F.col("j") == F.col("tabs")) & (F.col("line_no") != F.col("last_line")))
-    before_lf = F.substring_index(F.col("segment"), LF, 1)
-    return (segments.where(starts_token & holds_lf & (F.length(before_lf) > STYLE_CODE_LENGTH))
-            .select("export_id",
-                    (F.col("tabs_before") + F.col("j") + 1).cast("bigint").alias("token_no"),
-                    F.substring(before_lf, 1, STYLE_CODE_LENGTH).alias("SKU")))
+    return codes_of_lines(line_codes(web_export), body_start_line)
 
 
 def _line_fields(lines: DataFrame) -> DataFrame:
@@ -90,20 +112,20 @@ def web_style_codes_corrected(web_export: DataFrame) -> DataFrame:
     """Line-based style codes: (export_id, line_no, SKU) for each data line whose last
     tab-separated field (one trailing CR removed) is at least six characters long after
     removing trailing blanks; SKU is its first six characters."""
-    fields = _line_fields(export_lines(web_export).where(F.col("line_no") > 0))
+    fields = _line_fields(web_export.where(F.col("line_no") > 0))
     ok = (F.instr("_text", TAB) > 0) & (F.length(F.rtrim("_last")) >= STYLE_CODE_LENGTH)
     return fields.where(ok).select(
-        "export_id", "line_no", F.substring("_last", 1, STYLE_CODE_LENGTH).alias("SKU"))
+        "export_id", "line_no", F.substring("_last", 1, STYLE_CODE_LENGTH).alias("SKU")).distinct()
 
 
 def web_export_rejects(web_export: DataFrame) -> DataFrame:
     """Export lines that give no style code, with the reason: header, no_tab, short_sku."""
-    fields = _line_fields(export_lines(web_export))
+    fields = _line_fields(web_export)
     reason = (F.when(F.col("line_no") == 0, F.lit("header"))
               .when(F.instr("_text", TAB) == 0, F.lit("no_tab"))
               .when(F.length(F.rtrim("_last")) < STYLE_CODE_LENGTH, F.lit("short_sku")))
     return (fields.select("export_id", "line_no", reason.alias("reason"), "line")
-            .where(F.col("reason").isNotNull()))
+            .where(F.col("reason").isNotNull()).distinct())
 
 
 def distinct_styles(codes: DataFrame) -> DataFrame:

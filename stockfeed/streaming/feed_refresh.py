@@ -1,8 +1,8 @@
 """Rebuild and publish the feed whenever stock rows or export lines land.
 
-Each table is read as a file stream; every micro-batch is landed exactly once, then the
-feed job runs over everything landed so far (plus the static tables), syncs the whitelist
-before its rollup and publishes a new version. Readers keep the previous version until the
+Each table is read as a file stream. Every micro-batch counts exactly once; then the feed job
+runs over everything landed so far (plus the static tables), syncs the whitelist with the exports
+that the batch touched before its rollup, and publishes a new version. Readers keep the previous version until the
 new one is complete.
 
 A stock batch is landed as its selling-branch sums per (style, colour), which are folded into
@@ -16,13 +16,14 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stockfeed.operators.listing import web_style_codes, web_style_codes_corrected
+from stockfeed.operators.listing import web_style_codes_corrected
 from stockfeed.operators.rollup import colour_sums
 from stockfeed.plans.run import current_feed, feed_output, run_feed
+from stockfeed.schemas import LISTED_STYLES
 from stockfeed.session import work_path
 from stockfeed.settings import FeedSettings
 from stockfeed.sources.tables import Tables
-from stockfeed.streaming.landing import LandingZone, single_file_glob, table_stream, whole_drops
+from stockfeed.streaming.landing import LandedLines, single_file_glob, table_stream, whole_drops
 from stockfeed.streaming.stock_sums import FoldedSums
 
 
@@ -41,34 +42,34 @@ class FeedRefresher:
         self.keep = keep
         self.output = feed_output(spark, self.root)
         self.stock = FoldedSums(spark, f"{self.root}/stock_sums", settings.branches, fold_every)
-        self.lines = LandingZone(spark, self.root, "web_export")
+        self.lines = LandedLines(spark, self.root)
         self._lock = threading.Lock()
 
-    def refresh(self) -> None:
-        """Run the feed job over everything landed so far and publish it."""
+    def refresh(self, codes: DataFrame | None = None) -> None:
+        """Add the style codes of new export lines to the whitelist, run the feed job over the
+        stock landed so far, and publish it."""
+        if codes is None:
+            codes = self.spark.createDataFrame([], LISTED_STYLES)
         with self._lock, self.stock.reading() as sums:
-            lines = self.lines.read()
-            tables = self.tables.replace(web_export=lines)
-            codes = (web_style_codes(lines, body_start_line=0) if self.settings.legacy
-                     else web_style_codes_corrected(lines))
-            run_feed(self.spark, tables, self.root, self.settings,
-                     whitelist_path=f"{self.root}/whitelist", codes=codes,
-                     colour_sums=colour_sums(sums), output=self.output)
+            run_feed(self.spark, self.tables, self.root, self.settings, whitelist_path=f"{self.root}/whitelist",
+                     codes=codes, colour_sums=colour_sums(sums), output=self.output)
             self.output.retire(self.keep)
 
-    def _on(self, name: str, zone: LandingZone | FoldedSums):
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
-            zone.land(whole_drops(batch, name), batch_id)
-            self.refresh()
-        return on_batch
+    def on_stock(self, batch: DataFrame, batch_id: int) -> None:
+        self.stock.land(whole_drops(batch, "branch_stock"), batch_id)
+        self.refresh()
+
+    def on_lines(self, batch: DataFrame, _batch_id: int) -> None:
+        batch = whole_drops(batch, "web_export")
+        self.refresh(self.lines.land(batch) if self.settings.legacy else web_style_codes_corrected(batch))
 
     def start(self, stock_source: str, lines_source: str, available_now: bool = True,
               processing_time: str = "5 seconds", max_files: int | None = None) -> list[StreamingQuery]:
         queries = []
-        for name, source, zone in [("branch_stock", stock_source, self.stock),
-                                   ("web_export", lines_source, self.lines)]:
+        for name, source, on_batch in [("branch_stock", stock_source, self.on_stock),
+                                       ("web_export", lines_source, self.on_lines)]:
             writer = (table_stream(self.spark, source, name, max_files).writeStream
-                      .foreachBatch(self._on(name, zone))
+                      .foreachBatch(on_batch)
                       .option("checkpointLocation", f"{self.root}/_checkpoint/{name}"))
             writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
                 processingTime=processing_time)

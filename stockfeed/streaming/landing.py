@@ -1,29 +1,17 @@
-"""Exactly-once landing of micro-batches, and file-stream sources for the shop tables.
-
-A micro-batch is written to a fresh folder and then logged under its batch id. A batch
-that is replayed after a restart finds its id in the log and is not landed twice; a batch
-that crashed between writing and logging is written again to a new folder, and the
-unlogged folder is never read.
-"""
+"""File-stream sources for the shop tables, and the export lines that have landed from them."""
 
 from __future__ import annotations
 
-import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
+from stockfeed.operators.listing import LINE_CODES, codes_of_lines, line_codes
 from stockfeed.schemas import TABLES
 from stockfeed.sources.tables import conform
 
 SOURCE_FILE = "source_file"
-LOG_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType(), False),
-    T.StructField("path", T.StringType(), False),
-])
 
 
 def table_stream(spark: SparkSession, source: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -58,45 +46,27 @@ def single_file_glob(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
 
 
-class LandingZone:
-    """Landed micro-batches of one table under ``root``."""
+class LandedLines:
+    """Export lines that have landed under ``root``, reduced to their style codes.
+
+    Lines lie in one folder per export, so a batch reads only the exports that it adds to. Copies
+    of a line count once however often they land, so a batch that is tried again changes nothing.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.name = name
-        self.root = f"{root.rstrip('/')}/{name}"
-        self.schema = schema if schema is not None else TABLES[name]
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_landed"
-
-    def _log(self) -> DataFrame | None:
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-            log.limit(1).collect()
-            return log
-        except AnalysisException:
-            return None
-
-    def landed(self, batch_id: int) -> bool:
-        log = self._log()
-        return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
-
-    def land(self, batch: DataFrame, batch_id: int) -> bool:
-        """Write ``batch`` once per batch id; returns False when it was landed before."""
-        if self.landed(batch_id):
-            return False
-        path = f"{self.root}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
-        batch.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(batch_id, path)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return True
-
-    def read(self) -> DataFrame:
-        """Every landed row (one folder per batch id)."""
-        log = self._log()
-        if log is None:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [r["path"] for r in log.groupBy("batch_id").agg(F.min("path").alias("path")).collect()]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        self.root = f"{root.rstrip('/')}/web_export"
+
+    def land(self, batch: DataFrame) -> DataFrame:
+        """Add a batch of export lines; returns the codes of all exports that it touches, as
+        ``web_style_codes`` does. The body starts at line 0, so a code once found stays found."""
+        batch = batch.where("export_id is not null")
+        (line_codes(batch).repartition("export_id").write.mode("append")
+         .partitionBy("export_id").parquet(self.root))
+        # A batch holds the exports of one trigger, however many have landed before.
+        exports = [r["export_id"] for r in batch.select("export_id").distinct().collect()]
+        if not exports:
+            return codes_of_lines(self.spark.createDataFrame([], LINE_CODES), body_start_line=0)
+        lines = (self.spark.read.schema(LINE_CODES).option("basePath", self.root)
+                 .parquet(*(f"{self.root}/export_id={e}" for e in exports)))
+        return codes_of_lines(lines.select(*LINE_CODES.fieldNames()), body_start_line=0)

@@ -1,8 +1,8 @@
 """Grow the whitelist as export lines arrive.
 
-Lines are read as a file stream and landed exactly once per micro-batch. For every export
-a batch touches, the style codes are read again from all of that export's landed lines, so
-a late line joins its own export and a replayed line counts once. The codes that neither
+Lines are read as a file stream and land reduced to their codes. For every export a batch
+touches, the style codes are taken from all of that export's landed lines, so a late line joins
+its own export and a replayed line counts once; other exports aren't read. The codes that neither
 the starting whitelist nor earlier batches hold are appended to the sink; a style is
 never removed. Restarting from the checkpoint resumes after the last finished batch, and a
 replayed batch appends nothing because of the anti-join against the sink.
@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
-from stockfeed.operators.listing import new_styles, web_style_codes
+from stockfeed.operators.listing import new_styles
 from stockfeed.schemas import LISTED_STYLES
 from stockfeed.session import work_path
 from stockfeed.sources.tables import Tables
-from stockfeed.streaming.landing import LandingZone, single_file_glob, table_stream, whole_drops
+from stockfeed.streaming.landing import LandedLines, single_file_glob, table_stream, whole_drops
 
 
 class WhitelistGrowth:
@@ -28,7 +28,7 @@ class WhitelistGrowth:
         self.spark = spark
         self.root = root.rstrip("/")
         self.listed = listed.select("SKU")
-        self.lines = LandingZone(spark, self.root, "web_export")
+        self.lines = LandedLines(spark, self.root)
 
     @property
     def added_path(self) -> str:
@@ -48,10 +48,7 @@ class WhitelistGrowth:
             return self.spark.createDataFrame([], LISTED_STYLES)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.lines.land(batch, batch_id)
-        touched = batch.select("export_id").distinct()
-        lines = self.lines.read().join(touched, "export_id", "left_semi")
-        codes = web_style_codes(lines, body_start_line=0)
+        codes = self.lines.land(batch)
         known = self.listed.unionByName(self.added())
         new_styles(codes, known).write.mode("append").parquet(self.added_path)
 

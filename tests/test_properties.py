@@ -185,3 +185,12 @@ def test_lenient_rollup_ignores_the_case_of_codes(spark, tables_dir):
 
     groups = lambda tables: as_multiset(fp.rollup(tables, FeedSettings(), mode=LENIENT).collect())
     assert groups(t) == groups(recased(F.lower, F.lower)) == groups(recased(F.upper, F.upper))
+
+
+def test_style_codes_scan_the_export_once_and_shuffle_no_text(spark, tables_dir):
+    codes = parts.web_style_codes(spark, tables_dir)
+    codes.collect()
+    plan = codes._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
+    exchanged = [line for line in plan.splitlines() if "HashAggregate" in line or "Sort" in line]
+    assert not any("line#" in line for line in exchanged)
