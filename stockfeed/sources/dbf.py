@@ -4,11 +4,9 @@ A dBASE III file is a 32-byte header (record count, header length and record len
 little-endian integers), one 32-byte descriptor per field (name, type, length), a 0x0D
 terminator, then fixed-width records that start with a deletion flag ('*' = deleted).
 
-The files are read with Spark's ``binaryFile`` source, one file per task (the format caps a
-file at 2 GB), and decoded entirely with built-in SQL functions: the field layout per file;
-the records area decoded once and cut into one row per record; then one fixed-width slice
-per declared column. The layout is parsed from a copy of the header bytes only, so no
-expression copies a whole file more than once. Character fields lose trailing blanks and
+Spark lists the files. Tasks read their headers first, then ranges of their records, so that
+several tasks share a large file and none holds more than one range. Python only cuts records
+into fields; Spark's functions turn these into values. Character fields lose trailing blanks and
 read as NULL when blank; numeric fields read as NULL when blank or not a number, and a
 fraction in a whole-number field fails the read, as does a file shorter than its header
 says; date fields are YYYYMMDD. Bytes decode as ISO-8859-1.
@@ -16,7 +14,13 @@ says; date fields are YYYYMMDD. Bytes decode as ISO-8859-1.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import struct
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,91 +35,88 @@ BRANCH_STOCK_FIELDS = T.StructType(
     [T.StructField(c, T.StringType()) for c in ["REF", "COLOUR", "BRANCH"]]
     + [T.StructField(c, T.IntegerType()) for c in [*GROSS_COLUMNS, *RESERVED_COLUMNS]])
 
+
 class MissingFieldError(ValueError):
     """A file lacks a declared field."""
 
 
-# Longest header: 32 bytes, 255 field descriptors of 32 bytes, the terminator.
-MAX_HEADER_BYTES = 32 + 32 * 255 + 1
-
-# The records area decoded once (one character per byte) and cut into fixed-width records.
-_SLICES = f"""
-CASE WHEN length(content) < header_len + records * record_len THEN raise_error(concat(
-    file, ' is cut short: ', cast(length(content) AS STRING), ' bytes for ', cast(records AS STRING), ' records'))
-WHEN records > 0 THEN regexp_extract_all(
-    decode(substring(content, cast(header_len + 1 AS INT), cast(records * record_len AS INT)), '{ENCODING}'),
-    concat('(?s).{{', cast(record_len AS STRING), '}}'), 0)
-ELSE array() END"""
-
-
-def _byte(content: Column, pos: int) -> Column:
-    return F.conv(F.hex(F.substring(content, pos, 1)), 16, 10).cast("long")
+# Bytes of records that a task reads at once.
+RANGE_BYTES = 32 << 20
+# More tasks than this only wait for each other.
+MOST_TASKS = 10_000
 
 
-def _uint(content: Column, pos: int, width: int) -> Column:
-    """Little-endian unsigned integer of ``width`` bytes at 1-based ``pos``."""
-    total: Column = F.lit(0).cast("long")
-    for i in range(width):
-        total = total + _byte(content, pos + i) * F.lit(256 ** i)
-    return total
+def _open(path: str) -> pa.NativeFile:
+    if path.startswith("file:"):
+        return fs.LocalFileSystem().open_input_file("/" + path.removeprefix("file:").lstrip("/"))
+    store, place = fs.FileSystem.from_uri(path)
+    return store.open_input_file(place)
 
 
-def _headers(files: DataFrame, keep_content: bool = True) -> DataFrame:
-    heads = files.select(F.col("path").alias("file"),
-                         *(["content"] if keep_content else []),
-                         F.substring("content", 1, MAX_HEADER_BYTES).alias("head"))
-    h = F.col("head")
-    return heads.select(
-        "file", *(["content"] if keep_content else []), "head",
-        _uint(h, 5, 4).alias("records"), _uint(h, 9, 2).alias("header_len"),
-        _uint(h, 11, 2).alias("record_len"))
+def _read_layouts(names: list[str]) -> Callable:
+    """Per file: records, header and record length, and where the declared fields lie in a record.
 
-
-def file_layouts(files: DataFrame) -> DataFrame:
-    """One row per field of every file: file, position, name, type, length and offset
-    from the record start (after the deletion flag and the fields before it).
-
-    The descriptors are exploded into rows, so the header bytes are a column of those rows
-    and are never re-read from the file content; offsets are a running sum per file.
+    A field the file lacks has the width -1.
     """
-    heads = _headers(files, keep_content=False)
-    rows = heads.select("file", "head", F.posexplode(F.sequence(
-        F.lit(0), ((F.col("header_len") - 33) / 32).cast("int") - 1)).alias("k", "_k"))
-    base = 33 + 32 * F.col("k")
-    fields = rows.select(
-        "file", "k",
-        F.split(F.decode(F.substring("head", base, 11), ENCODING), "\u0000")[0].alias("name"),
-        F.decode(F.substring("head", base + 11, 1), ENCODING).alias("type"),
-        F.conv(F.hex(F.substring("head", base + 16, 1)), 16, 10).cast("int").alias("length"))
-    before = Window.partitionBy("file").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
-    return fields.withColumn("offset", 1 + F.coalesce(F.sum("length").over(before), F.lit(0)).cast("int"))
-
-
-def _declared_layouts(files: DataFrame, schema: T.StructType) -> DataFrame:
-    """Per file, the field map and the declared columns it lacks."""
-    layouts = file_layouts(files).groupBy("file").agg(F.map_from_entries(F.collect_list(
-        F.struct("name", F.struct("name", "type", "length", "offset")))).alias("m"))
-    declared = F.array(*[F.lit(f.name) for f in schema.fields])
-    return layouts.withColumn("missing", F.filter(declared, lambda n: ~F.map_contains_key("m", n)))
-
-
-def check_fields(files: DataFrame, schema: T.StructType) -> None:
-    """Fail when a file lacks a declared field (reads the headers only)."""
-    bad = _declared_layouts(files, schema).where(F.size("missing") > 0).select("file", "missing").limit(5).collect()
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for path in batch["path"].to_pylist():
+                with _open(path) as file:
+                    records, header, width = struct.unpack("<IHH", file.read(12)[4:])
+                    file.seek(32)
+                    fields = file.read((header - 33) // 32 * 32)
+                places, start = {}, 1
+                for name, length in struct.iter_unpack("<11s5xB15x", fields):
+                    places[name.split(b"\0")[0].decode(ENCODING)] = (start, length)
+                    start += length
+                found = [places.get(name, (0, -1)) for name in names]
+                rows.append({"path": path, "records": records, "header": header, "width": width,
+                             "starts": [s for s, _ in found], "widths": [w for _, w in found]})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([
+                ("path", pa.string()), ("records", pa.int64()), ("header", pa.int64()), ("width", pa.int64()),
+                ("starts", pa.list_(pa.int32())), ("widths", pa.list_(pa.int32()))]))
+    return read
+
+
+def file_layouts(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """path, records, header, width, starts and widths for every file under ``path``."""
+    files = spark.read.format("binaryFile").load(path).select("path")
+    return files.mapInArrow(_read_layouts(names), "path string, records long, header long, width long, "
+                                                  "starts array<int>, widths array<int>")
+
+
+def check_fields(layouts: DataFrame, names: list[str]) -> None:
+    """Fail when a file lacks a declared field."""
+    bad = layouts.where(F.array_contains("widths", -1)).select("path", "widths").limit(5).collect()
     if bad:
-        detail = "; ".join(f"{r['file']}: {', '.join(r['missing'])}" for r in bad)
-        raise MissingFieldError(f"dBASE file(s) lack declared field(s): {detail}")
-
-
-def _layout_columns(files: DataFrame, schema: T.StructType) -> DataFrame:
-    layouts = _declared_layouts(files, schema)
-    return layouts.select("file", F.struct(*[F.col("m")[f.name].alias(f.name) for f in schema.fields])
-                          .alias("layout"))
+        lacking = [(r["path"], [n for n, width in zip(names, r["widths"]) if width < 0]) for r in bad]
+        raise MissingFieldError("dBASE file(s) lack declared field(s): "
+                                + "; ".join(f"{path}: {', '.join(missing)}" for path, missing in lacking))
+
+
+def _read_ranges(names: list[str]) -> Callable:
+    """The undeleted records of each range: file, position and the bytes of each declared field."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for r in (row for batch in batches for row in batch.to_pylist()):
+            size = r["count"] * r["width"]
+            with _open(r["path"]) as file:
+                content = file.read_at(size, r["header"] + r["first"] * r["width"])
+            if len(content) < size:
+                raise ValueError(f"{r['path']} is cut short: its header promises {r['records']} records")
+            records = np.frombuffer(content, np.uint8).reshape(r["count"], r["width"])
+            kept = np.flatnonzero(records[:, 0] != ord(DELETED_FLAG))
+            fields = [pa.FixedSizeBinaryArray.from_buffers(
+                pa.binary(width), len(kept), [None, pa.py_buffer(records[kept, start:start + width].tobytes())]).cast(pa.binary())
+                for start, width in zip(r["starts"], r["widths"])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r["path"].rsplit("/", 1)[-1]] * len(kept), pa.string()), pa.array(r["first"] + kept + 1, pa.int64()), *fields],
+                names=["file", "row_no", *names])
+    return read
 
 
 def _value(f: T.StructField) -> Column:
-    layout = F.col(f"layout.{f.name}")
-    raw = F.substring(F.col("record"), (layout["offset"] + 1).cast("int"), layout["length"])
+    raw = F.decode(F.col(f.name), ENCODING)
     if isinstance(f.dataType, T.StringType):
         text = F.rtrim(raw)
         return F.when(F.length(text) > 0, text).alias(f.name)
@@ -127,17 +128,22 @@ def _value(f: T.StructField) -> Column:
     return number.cast(f.dataType).alias(f.name)
 
 
-def read_dbf(spark: SparkSession, path: str, schema: T.StructType = BRANCH_STOCK_FIELDS) -> DataFrame:
+def read_dbf(spark: SparkSession, path: str, schema: T.StructType = BRANCH_STOCK_FIELDS,
+             range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Records of every dBASE III file under ``path`` (a folder or glob), deleted ones
     skipped: ``file`` (file name), ``row_no`` (1-based record position in its file) and the
     declared columns. A file without a declared field fails the read."""
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    check_fields(files, schema)
-    records = (_headers(files).select("file", F.posexplode(F.expr(_SLICES)).alias("pos", "record"))
-               .where(F.substring("record", 1, 1) != F.lit(DELETED_FLAG)))
-    layouts = _layout_columns(files, schema)
-    return records.join(layouts, "file").select(
-        F.element_at(F.split("file", "/"), -1).alias("file"), (F.col("pos") + 1).cast("bigint").alias("row_no"), *[_value(f) for f in schema.fields])
+    names = schema.fieldNames()
+    layouts = file_layouts(spark, path, names)
+    check_fields(layouts, names)
+    step = F.greatest(F.lit(1), F.expr(f"{range_bytes} div width"))
+    ranges = (layouts.where("records > 0").withColumn("step", step)
+              .withColumn("first", F.explode(F.expr("sequence(0L, records - 1, step)")))
+              .withColumn("count", F.least("step", F.col("records") - F.col("first"))).drop("step"))
+    tasks = min(max(1, ranges.count()), MOST_TASKS)
+    raw = ", ".join(f"`{n}` binary" for n in names)
+    return (ranges.repartition(tasks).mapInArrow(_read_ranges(names), f"file string, row_no long, {raw}")
+            .select("file", "row_no", *[_value(f) for f in schema.fields]))
 
 
 def ingest_dbf_tables(spark: SparkSession, sources: dict[str, str], out_root: str,

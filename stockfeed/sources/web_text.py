@@ -10,8 +10,8 @@ to be read by one task.
 
 The reader drops an empty token after a final tab. Such a file is recognised by size: its
 tokens' bytes plus one tab per token fill the whole file, and the empty last token is
-restored. Spark's file listing skips zero-byte files, so an export whose whole body is
-empty gives no token.
+restored. Spark's text reader skips files without a byte; these are listed by themselves and give
+the one empty token that an empty body holds.
 """
 
 from __future__ import annotations
@@ -22,6 +22,26 @@ from pyspark.sql import functions as F
 TAB = "\t"
 
 
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """(file) for every file without a byte under ``path``, a folder or a glob.
+
+    Hadoop's file system lists them, since Spark's readers leave them out.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    where = hadoop.Path(path)
+    system = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    for place in system.globStatus(where) or []:
+        files = system.listStatusIterator(place.getPath()) if place.isDirectory() else None
+        if files is None:
+            found += [place] if place.getLen() == 0 else []
+        while files is not None and files.hasNext():
+            file = files.next()
+            if file.isFile() and file.getLen() == 0 and file.getPath().getName()[0] not in "_.":
+                found.append(file)
+    return spark.createDataFrame([(f.getPath().toString(),) for f in found], "file string")
+
+
 def scan_export_files(spark: SparkSession, path: str) -> DataFrame:
     """(export_id, token_no, token) for every tab-separated token of every file."""
     raw = (spark.read.option("lineSep", TAB).text(path)
@@ -41,6 +61,7 @@ def scan_export_files(spark: SparkSession, path: str) -> DataFrame:
     per_file = splits.groupBy("file", "size").agg(F.sum("_n").alias("n"), F.sum("_bytes").alias("bytes"))
     trailing = (per_file.where(F.col("bytes") + F.col("n") == F.col("size"))
                 .select("file", (F.col("n") + 1).alias("token_no"), F.lit("").alias("token")))
+    empty = empty_files(spark, path).select("file", F.lit(1).alias("token_no"), F.lit("").alias("token"))
     export_id = F.regexp_extract(F.element_at(F.split("file", "/"), -1), "^([^.]+)", 1).cast("bigint")
-    return tokens.unionByName(trailing).select(
+    return tokens.unionByName(trailing).unionByName(empty).select(
         export_id.alias("export_id"), F.col("token_no").cast("bigint"), "token")

@@ -46,6 +46,15 @@ def test_dbf_records_deleted_blank_and_bad_numbers(spark, tmp_path):
         ("a.dbf", 5, "100003", -7)]
 
 
+def test_several_tasks_share_a_dbf_file(spark, tmp_path):
+    folder = tmp_path / "two words"
+    folder.mkdir()
+    _dbf(folder / "big.dbf", [("Q11", "N", 5), ("REF", "C", 8)], [(i % 5 == 0, [str(i), f"é{i}"]) for i in range(100)])
+    rows = read_dbf(spark, str(folder), SCHEMA, range_bytes=14 * 7)
+    assert rows.rdd.getNumPartitions() == 15
+    assert sorted(tuple(r)[1:] for r in rows.collect()) == [(i + 1, f"é{i}", i) for i in range(100) if i % 5]
+
+
 def test_dbf_missing_field_fails(spark, tmp_path):
     _dbf(tmp_path / "b.dbf", [("REF", "C", 8)], [(False, ["1"])])
     with pytest.raises(MissingFieldError):
@@ -53,7 +62,7 @@ def test_dbf_missing_field_fails(spark, tmp_path):
 
 
 def test_export_scan_is_the_same_however_files_are_split(spark, tmp_path):
-    bodies = {7: "name\tsku\nboot\t100001010001\r\nhat\t\t100005\t", 8: "a\tb\nc", 9: "\t"}
+    bodies = {7: "name\tsku\nboot\t100001010001\r\nhat\t\t100005\t", 8: "a\tb\nc", 9: "\t", 10: "", 11: "\n"}
     for export_id, body in bodies.items():
         (tmp_path / f"{export_id}.txt").write_text(body, encoding="utf-8", newline="")
     want = sorted((e, i + 1, tok) for e, body in bodies.items() for i, tok in enumerate(body.split("\t")))
