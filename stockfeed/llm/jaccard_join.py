@@ -34,14 +34,16 @@ class JoinSettings:
     most_common   how many such n-grams are told apart (they are broadcast, 16 bytes each)
     region_rows   regions of up to so many documents are joined pair by pair
     pivot_rounds  rounds of new pivots for larger regions before they are, too
+    sketch_bits   length of the sketches that rule out most pairs; a multiple of 64
     """
 
     words: int = 4
     percent: int = 85
     common_docs: int = 32
     most_common: int = 500_000
-    region_rows: int = 50
-    pivot_rounds: int = 1
+    region_rows: int = 2
+    pivot_rounds: int = 2
+    sketch_bits: int = 2048
 
 
 def gram_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
@@ -82,7 +84,11 @@ def prefix_length(size: int, percent: int) -> int:
 
 
 def signatures(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """doc_id, n_shingles, a digest of the set, and its first n-grams in order of rarity."""
+    """doc_id, n_shingles, a digest of the set, its first n-grams in order of rarity, and a sketch.
+
+    Each n-gram flips one bit of the sketch. So two sketches differ in no more bits than the sets
+    differ in n-grams, which rules out unlike sets without a look at them.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(common_grams(docs, settings))
 
@@ -93,10 +99,12 @@ def signatures(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         maybe = np.zeros(1 << 22, bool)
         maybe[known >> np.uint64(42)] = True
         for batch in batches:
-            sizes, digests, firsts = [], [], []
+            sizes, digests, firsts, sketches = [], [], [], []
             for grams in gram_sets(_texts(batch), settings.words):
                 sizes.append(len(grams))
                 digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
+                odd = np.bincount((grams % np.uint64(settings.sketch_bits)).astype(np.int64), minlength=settings.sketch_bits) & 1
+                sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                 doubtful = np.flatnonzero(maybe[grams >> np.uint64(42)])
                 if len(doubtful):
                     place = np.minimum(np.searchsorted(known, grams[doubtful]), len(known) - 1)
@@ -108,11 +116,11 @@ def signatures(docs: DataFrame, settings: JoinSettings) -> DataFrame:
             values = np.concatenate(firsts) if firsts else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
-                names=["doc_id", "n_shingles", "digest", "first"])
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(values)), pa.array(sketches, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "digest", "first", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, f"doc_id {kind}, n_shingles long, digest binary, first array<long>")
+        sign, f"doc_id {kind}, n_shingles long, digest binary, first array<long>, sketch array<long>")
 
 
 def whole_sets(docs: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -154,13 +162,21 @@ def _possible(settings: JoinSettings, one: str, other: str) -> Column:
     return 100 * shared >= settings.percent * (n + m - shared)
 
 
-def region_components(regions: DataFrame, docs: DataFrame, settings: JoinSettings) -> DataFrame:
+def _not_ruled_out(pairs: DataFrame, sketches: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The pairs (a, b, n, m) whose sketches (doc, sketch) leave it open whether they are similar."""
+    bits = "aggregate(zip_with(x, y, (p, q) -> bit_count(p ^ q)), 0, (total, n) -> total + n)"
+    return (pairs.join(sketches.selectExpr("doc as a", "sketch as x"), "a")
+            .join(sketches.selectExpr("doc as b", "sketch as y"), "b")
+            .where(f"{100 + settings.percent} * {bits} <= {100 - settings.percent} * (n + m)").select("a", "b", "n", "m"))
+
+
+def region_components(regions: DataFrame, docs: DataFrame, sketches: DataFrame, settings: JoinSettings) -> DataFrame:
     """The components (doc, component) of all documents within the threshold that share a region.
 
     ``regions`` has a row (region, doc, n, pos) for each member: its set size, and how many of its
     n-grams come before the region's own.
     """
-    links, sets, rounds = None, None, 0
+    links, rounds = None, 0
     active = regions.withColumns({"away": F.lit(None).cast("double"), "component": F.col("doc")})
     near = F.col("shared") * 100 >= settings.percent * (F.col("n") + F.col("m") - F.col("shared"))
     while True:
@@ -181,10 +197,10 @@ def region_components(regions: DataFrame, docs: DataFrame, settings: JoinSetting
                 .where((F.col("x.doc") < F.col("y.doc")) & (F.col("x.component") != F.col("y.component")) & (known | window))
                 .where(_possible(settings, "x.", "y."))
                 .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"), F.col("x.n").alias("n"), F.col("y.n").alias("m")))
-        sizes = saved(to_pivot.unionByName(each).distinct(), "pairs")
-        if sets is None:  # later rounds only compare documents of these pairs and large regions
-            used = sizes.select("a").unionAll(sizes.select("b")).unionAll(active.where(~small).select("doc"))
-            sets = saved(whole_sets(likely_rows(docs, used), settings), "sets")
+        sizes = saved(_not_ruled_out(to_pivot.unionByName(each).distinct(), sketches, settings), "pairs")
+        # Few documents are left to compare, so their sets are built again rather than kept for all.
+        used = sizes.select("a").unionAll(sizes.select("b"))
+        sets = saved(whole_sets(likely_rows(docs, used), settings), "sets")
         found = saved(compared(sizes.select("a", "b"), sets).join(sizes, ["a", "b"]), "compared")
         new = found.where(near).select("a", "b")
         links = new if links is None else links.unionByName(new)
@@ -220,7 +236,8 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
                             F.posexplode("first").alias("pos", "region"))
     shared = grams.groupBy("region").agg(F.count("*").alias("size")).where("size > 1").select("region")
     regions = saved(grams.join(shared, "region").select("region", "doc", "n", "pos"), "regions")
-    part = region_components(regions, docs, settings).withColumnRenamed("doc", "copy_of")
+    sketches = distinct.select(F.col("doc_id").alias("doc"), "sketch")
+    part = region_components(regions, docs, sketches, settings).withColumnRenamed("doc", "copy_of")
     return (signed.select("doc_id", "n_shingles", "digest").join(copies, "digest", "left").join(part, "copy_of", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "copy_of", "doc_id").alias("component_id")))
 

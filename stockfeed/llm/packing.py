@@ -15,6 +15,7 @@ import random
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -46,16 +47,23 @@ class PackingSettings:
     slack: int = 1
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> tuple[PieceCache, dict[str, int]]:
+    """The tokenizer with the pieces seen so far, and its special tokens. A Python worker keeps
+    them from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only take memory
+    model = Tokenizer.from_file(tokenizer)
+    specials = {t.content: i for i, t in model.get_added_tokens_decoder().items()}
+    return PieceCache(lambda words: [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)]), specials
+
+
 def document_pieces(docs: DataFrame, tokenizer: str, settings: PackingSettings) -> DataFrame:
     """doc_id, piece, start, length and ids_crc32 of each document's pieces; null texts are empty."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     size, end = settings.capacity, np.array([settings.end_id], np.uint32)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only take memory
-        model = Tokenizer.from_file(tokenizer)
-        specials = {t.content: i for i, t in model.get_added_tokens_decoder().items()}
-        cache = PieceCache(lambda words: [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)])
+        cache, specials = _encoder(tokenizer)
         for batch in batches:
             rows: list[tuple] = []
             texts = [t or "" for t in batch["text"].to_pylist()]
