@@ -6,6 +6,7 @@ import base64
 import json
 import os
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -53,6 +54,19 @@ def test_pieces_cover_each_document_and_sequences_have_no_gaps(spark, docs):
     assert pack_documents(docs.limit(0), path, settings).count() == 0
 
 
+def test_pieces_hold_the_ids_of_the_library(docs):
+    tokenizer = word_bpe.tokenizer_path("byte_bpe_50k.json")
+    library, settings = Tokenizer.from_file(tokenizer), PackingSettings(capacity=16)
+    pieces = {(r.doc_id, r.start): (r.length, r.ids_crc32) for r in document_pieces(docs, tokenizer, settings).collect()}
+    expected = {}
+    for row in docs.select("doc_id", "text").collect():
+        ids = library.encode(row.text or "", add_special_tokens=False).ids + [settings.end_id]
+        edges = [0, *range((len(ids) - 1) % 16 + 1, len(ids) + 1, 16)]
+        for a, b in zip(edges, edges[1:]):
+            expected[row.doc_id, a] = (b - a, zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids[a:b])))
+    assert pieces == expected
+
+
 def test_languages_of_held_out_documents(spark, tables_dir):
     found = language_id.document_languages(spark, tables_dir).where("held_out")
     known = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "lang")
