@@ -236,6 +236,7 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     Two documents link when the similarity of their n-gram sets reaches the threshold. Null and
     blank texts have no n-grams and link with nothing. Only doc_id and text are read.
     """
+    docs = docs.select("doc_id", "text")
     signed = saved(signatures(docs, settings), "signatures")
     copies = saved(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("copy_of")), "copies")
     distinct = signed.join(copies.select(F.col("copy_of").alias("doc_id")), "doc_id", "left_semi")

@@ -57,7 +57,8 @@ def test_near_copies_equal_brute_force(spark):
                 low, high = sorted((label[a], label[b]))
                 label = [low if x == high else x for x in label]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(rows, settings).collect()}
+    named = rows.selectExpr("*", "text as word", "doc_id as marks", "1 as n")  # names the join uses itself
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(named, settings).collect()}
     assert got == {i: (len(sets[i]), label[i]) for i in range(len(texts))}
     assert similar_groups(rows.limit(0)).count() == 0
     assert without_near_duplicates(spark, rows, "").columns == rows.columns
