@@ -6,12 +6,17 @@ with its first holder (the smallest doc_id) only, so a passage in many documents
 each. The matches of two documents are chained in order, with a Fenwick tree for the best
 predecessor under linear gap costs. Each chain is then aligned on the words themselves, which
 settles its exact ends and how many words agree.
+
+The first holder of a seed may hold only part of a passage that a later document holds in full. So
+where shared seeds lie in no passage found yet, every run of words as long as the shortest passage
+is matched with its own first holder, and these matches are chained and aligned alike. No exact
+repeat is lost that way, however many documents hold parts of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockfeed.llm.storage import corpus_table, likely_rows, numbered_rows, saved
-from stockfeed.llm.text_arrays import blank_words, chunks, gram_hashes, mix
+from stockfeed.llm.text_arrays import blank_words, chunks, gram_hashes, mix, runs
 
 
 @dataclass(frozen=True)
@@ -249,24 +254,104 @@ def align(a: np.ndarray, b: np.ndarray, own: np.ndarray, other: np.ndarray, size
     return own[0] - left, a_end + right, other[0] - left, b_end + right, same
 
 
+def seed_rows(table: DataFrame) -> DataFrame:
+    return table.select("doc", F.explode(F.arrays_zip("seeds", "places", "plain")).alias("s")).select(
+        "doc", F.col("s.seeds").alias("seed"), F.col("s.places").alias("place"), F.col("s.plain").alias("plain"))
+
+
 def first_matches(table: DataFrame) -> DataFrame:
     """Every seed that an earlier document holds too, matched with the first such document:
-    doc, copy_of, own, other, again, the plain seed, and how many documents hold it."""
-    seeds = table.select("doc", F.explode(F.arrays_zip("seeds", "places", "plain")).alias("s")).select(
-        "doc", F.col("s.seeds").alias("seed"), F.col("s.places").alias("place"), F.col("s.plain").alias("plain"))
-    holders = (seeds.groupBy("seed").agg(F.min("doc").alias("copy_of"), F.max("doc").alias("last"), F.count("*").alias("n"))
+    doc, copy_of, own, other, again, and the plain seed."""
+    seeds = seed_rows(table)
+    holders = (seeds.groupBy("seed").agg(F.min("doc").alias("copy_of"), F.max("doc").alias("last"))
                .where("copy_of < last").drop("last"))
     held = saved(seeds.join(holders, "seed"), "shared_seeds")
     first = held.where("doc = copy_of").select("seed", F.col("place").alias("other"))
     columns = ["doc", "copy_of", F.col("place").alias("own"), "other"]
     in_step = held.where("doc <> copy_of").join(first, "seed").select(
-        *columns, F.lit(False).alias("again"), F.coalesce("plain", "seed").alias("seed"), "n")
+        *columns, F.lit(False).alias("again"), F.coalesce("plain", "seed").alias("seed"))
     # A text may hold a passage more often than any earlier one: its further copies repeat the first.
     further = (seeds.where("plain is not null").join(holders.select("seed", "copy_of"), "seed", "left")
                .where("copy_of is null or copy_of = doc").select("doc", "place", F.col("plain").alias("seed")))
-    origin = held.where("doc = copy_of and plain is null").select("seed", "copy_of", F.col("place").alias("other"), "n")
+    origin = held.where("doc = copy_of and plain is null").select("seed", "copy_of", F.col("place").alias("other"))
     return in_step.unionByName(further.join(origin, "seed").where("doc <> copy_of").select(
-        *columns, F.lit(True).alias("again"), "seed", "n"))
+        *columns, F.lit(True).alias("again"), "seed"))
+
+
+def uncovered(matches: DataFrame, passages: DataFrame, settings: PassageSettings, block: int = 64) -> DataFrame:
+    """The matches whose seed lies in no passage of its document. They meet by blocks of words, so
+    a long document with many passages isn't compared as a whole."""
+    spans = (passages.select(F.col("doc_id").alias("doc"), "start", "end").distinct()
+             .withColumn("block", F.explode(F.sequence(F.expr(f"start div {block}"), F.expr(f"end div {block}")))))
+    inside = F.expr(f"m.own >= s.start and m.own + {settings.seed_words} <= s.end")
+    return matches.withColumn("block", F.expr(f"own div {block}")).alias("m").join(
+        spans.alias("s"), (F.col("m.doc") == F.col("s.doc")) & (F.col("m.block") == F.col("s.block")) & inside, "left_anti")
+
+
+def possible_starts(places: np.ndarray, shared: np.ndarray, fresh: np.ndarray, settings: PassageSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of words where a repeated run of ``least_words`` may start: it holds a seed of ``fresh``,
+    and all of its seeds that don't depend on the words around it are ``shared``."""
+    last, edge = settings.least_words - settings.seed_words, settings.window - 1
+    starts = np.arange(int(places[-1]) + 1)
+    missing, wanted = np.zeros((2, len(starts) + last + 2), np.int32)
+    missing[places + 1] = 1
+    missing[shared + 1] = 0
+    wanted[fresh + 1] = 1
+    missing, wanted = np.cumsum(missing), np.cumsum(wanted)
+    whole = missing[starts + max(edge, last - edge + 1)] == missing[starts + edge]
+    return runs(whole & (wanted[starts + last + 1] > wanted[starts]))
+
+
+def stretches(table: DataFrame, matches: DataFrame, fresh: DataFrame, settings: PassageSettings) -> DataFrame:
+    """doc, and the ranges of words where repeated runs around the seeds of ``fresh`` may start."""
+    kind, span = table.schema["doc"].dataType.simpleString(), pa.struct([("low", pa.int32()), ("high", pa.int32())])
+    seeds = (matches.select("seed", F.lit(False).alias("fresh")).unionAll(fresh.select("seed", F.lit(True)))
+             .groupBy("seed").agg(F.max("fresh").alias("fresh")))
+    held = (seed_rows(table).select("doc", "place", F.coalesce("plain", "seed").alias("seed")).join(seeds, "seed")
+            .groupBy("doc").agg(F.collect_list("place").alias("shared"), F.collect_list(F.when(F.col("fresh"), F.col("place"))).alias("fresh"))
+            .where(F.size("fresh") > 0))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in zip(*(batch[n] for n in ("places", "shared", "fresh"))):
+                lows, highs = possible_starts(*(x.values.to_numpy() for x in row), settings)
+                found.append([{"low": a, "high": b} for a, b in zip(lows.tolist(), highs.tolist())])
+            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(found, pa.list_(span))], names=["doc", "ranges"])
+
+    return (held.join(table.select("doc", "places"), "doc").mapInArrow(find, f"doc {kind}, ranges array<struct<low: int, high: int>>")
+            .where(F.size("ranges") > 0))
+
+
+def whole_matches(docs: DataFrame, ranges: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Runs of ``least_words`` words that start in the given ranges and that an earlier document holds
+    too, matched with the first such document: doc, copy_of, own, other, again."""
+    kind, size = docs.schema["doc_id"].dataType.simpleString(), settings.least_words
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranges = batch["ranges"].to_pylist()
+            for chunk in chunks([t or "" for t in batch["text"].to_pylist()]):
+                _, _, words, first = blank_words(chunk)
+                rows, places, grams = [], [], []
+                for i in range(len(chunk)):
+                    own = words[first[i]:first[i + 1]]
+                    for r in ranges[chunk.first + i]:
+                        grams.append(gram_hashes(own[r["low"]:r["high"] + size - 1], size))
+                        places.append(np.arange(len(grams[-1])) + r["low"])
+                        rows.append(np.full(len(grams[-1]), chunk.first + i))
+                if rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["doc"].take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(places).astype(np.int32)),
+                         pa.array(np.concatenate(grams).view(np.int64))], names=["doc", "own", "gram"])
+
+    texts = likely_rows(docs.select("doc_id", "text"), ranges.select("doc")).withColumnRenamed("doc_id", "doc")
+    grams = saved(texts.join(ranges, "doc").select("doc", "text", "ranges")
+                  .mapInArrow(cut, f"doc {kind}, own int, gram long"), "whole_runs")
+    first = (grams.groupBy("gram").agg(F.min(F.struct("doc", "own")).alias("first"), F.max("doc").alias("last"))
+             .where("first.doc < last"))
+    return grams.join(first, "gram").where("doc > first.doc").select(
+        "doc", F.col("first.doc").alias("copy_of"), "own", F.col("first.own").alias("other"), F.lit(False).alias("again"))
 
 
 def shared_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -278,7 +363,11 @@ def shared_passages(docs: DataFrame, settings: PassageSettings = PassageSettings
     Only doc_id and text are read.
     """
     table = saved(seed_table(docs, settings), "seeds")
-    return aligned(docs, first_matches(table), settings).distinct()
+    matches = saved(first_matches(table), "matches")
+    found = saved(aligned(docs, matches, settings).distinct(), "passages")
+    ranges = saved(stretches(table, matches, uncovered(matches, found, settings), settings), "stretches")
+    whole = whole_matches(docs, ranges, settings)
+    return found.unionByName(aligned(docs, whole, replace(settings, seed_words=settings.least_words))).distinct()
 
 
 def aligned(docs: DataFrame, matches: DataFrame, settings: PassageSettings) -> DataFrame:

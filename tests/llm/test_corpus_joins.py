@@ -107,6 +107,38 @@ def test_every_copy_of_an_earlier_passage_is_found(spark):
         (2, start, start + 60, 1, 30, 90) for start in (20, 95, 165)]
 
 
+def test_a_passage_whose_parts_come_first_elsewhere_is_found(spark):
+    dice = random.Random(6)
+    text = lambda n: " ".join(f"v{dice.randrange(10**6)}" for _ in range(n))
+    passage = text(60).split()
+    part = lambda a, b: " ".join([text(40), *passage[a:b], text(40)])
+    rows = [(1, part(0, 35)), (2, part(25, 60)), (3, part(0, 60)), (4, part(0, 60)), (5, part(20, 40)), (6, part(0, 50))]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.end, r.copy_of, r.copy_start, r.copy_end) for r in found) == [
+        (4, 40, 100, 3, 40, 100), (6, 40, 90, 3, 40, 90)]
+
+
+def test_exact_repeats_of_fifty_words_equal_brute_force(spark):
+    dice = random.Random(7)
+    source = [f"u{dice.randrange(10**6)}" for _ in range(400)]
+    texts = []
+    for _ in range(80):  # pieces of one source, many too short to count, between fresh words
+        words = []
+        for _ in range(dice.randint(1, 4)):
+            start = dice.randrange(340)
+            words += source[start:start + dice.randint(10, 60)] + [f"n{dice.random()}" for _ in range(60)]
+        texts.append(words)
+    expected, seen = set(), set()
+    for i, words in enumerate(texts):
+        runs = {tuple(words[k:k + 50]): k for k in range(len(words) - 49)}
+        expected |= {(i, k) for run, k in runs.items() if run in seen}
+        seen |= set(runs)
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    covered = {(r.doc_id, k) for r in shared_passages(rows).collect() for k in range(r.start, r.end)}
+    missed = [(i, k) for i, k in expected if not {(i, k + j) for j in range(50)} <= covered]
+    assert expected and not missed
+
+
 def test_quoted_replies_become_threads(spark):
     # Made-up chat turns.
     turns = [(1, 0, "user", "How are you?"), (1, 1, "user", "Other topic"), (1, 2, "bot", "> how are  you\nFine"),
