@@ -20,7 +20,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockfeed.llm.storage import corpus_table, likely_rows, numbered_rows, saved
@@ -325,7 +325,8 @@ def stretches(table: DataFrame, matches: DataFrame, fresh: DataFrame, settings:
 
 def whole_matches(docs: DataFrame, ranges: DataFrame, settings: PassageSettings) -> DataFrame:
     """Runs of ``least_words`` words that start in the given ranges and that an earlier document holds
-    too, matched with the first such document: doc, copy_of, own, other, again."""
+    too, matched with the first such document: doc, copy_of, own, other, again. Of neighbouring runs
+    only as many are kept as cover all their words."""
     kind, size = docs.schema["doc_id"].dataType.simpleString(), settings.least_words
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -350,7 +351,11 @@ def whole_matches(docs: DataFrame, ranges: DataFrame, settings: PassageSettings)
                   .mapInArrow(cut, f"doc {kind}, own int, gram long"), "whole_runs")
     first = (grams.groupBy("gram").agg(F.min(F.struct("doc", "own")).alias("first"), F.max("doc").alias("last"))
              .where("first.doc < last"))
-    return grams.join(first, "gram").where("doc > first.doc").select(
+    held = grams.join(first, "gram").where("doc > first.doc").withColumn(
+        "stretch", F.col("own") - F.row_number().over(Window.partitionBy("doc").orderBy("own")))
+    stretch = Window.partitionBy("doc", "stretch")
+    held = held.withColumn("low", F.min("own").over(stretch)).withColumn("high", F.max("own").over(stretch))
+    return held.where(f"(own - low) % {size} = 0 or own = high").select(
         "doc", F.col("first.doc").alias("copy_of"), "own", F.col("first.own").alias("other"), F.lit(False).alias("again"))
 
 
@@ -367,7 +372,9 @@ def shared_passages(docs: DataFrame, settings: PassageSettings = PassageSettings
     found = saved(aligned(docs, matches, settings).distinct(), "passages")
     ranges = saved(stretches(table, matches, uncovered(matches, found, settings), settings), "stretches")
     whole = whole_matches(docs, ranges, settings)
-    return found.unionByName(aligned(docs, whole, replace(settings, seed_words=settings.least_words))).distinct()
+    # These matches are up to their own length apart, which may not cost as much as one is worth.
+    joined = replace(settings, seed_words=settings.least_words, gap_cost=0.5 / settings.least_words)
+    return found.unionByName(aligned(docs, whole, joined)).distinct()
 
 
 def aligned(docs: DataFrame, matches: DataFrame, settings: PassageSettings) -> DataFrame:
