@@ -189,8 +189,8 @@ def excerpts(docs: DataFrame, wanted: DataFrame, settings: PassageSettings) -> D
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = batch["parts"].to_pylist()
-            rows = []
             for chunk in chunks([t or "" for t in batch["text"].to_pylist()]):
+                rows = []
                 _, _, words, first = blank_words(chunk)
                 words = words.astype(np.uint32)
                 for i in range(len(chunk)):
@@ -198,13 +198,15 @@ def excerpts(docs: DataFrame, wanted: DataFrame, settings: PassageSettings) -> D
                         low = max(0, p["low"] - settings.margin)
                         high = min(int(first[i + 1] - first[i]), p["high"] + settings.margin)
                         rows.append((p["chain"], p["side"], low, words[first[i] + low:first[i] + high].tobytes()))
-            columns = list(zip(*rows)) or [[], [], [], []]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
-                names=["chain", "side", "base", "words"])
-
-    # A document can be the first holder of very many passages, so its requests come in lots.
-    lots = wanted.groupBy("doc", F.pmod("chain", F.lit(1024)).alias("lot")).agg(
+                columns = list(zip(*rows)) or [[], [], [], []]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
+                    names=["chain", "side", "base", "words"])
+
+    # A document can be the first holder of very many passages, so its requests come in lots. Each
+    # lot reads the whole text again, so there are no more of them than their size demands.
+    shares = wanted.groupBy("doc").agg(F.ceil(F.count("*") / 4096).alias("lots"))
+    lots = wanted.join(shares, "doc").groupBy("doc", F.expr("pmod(xxhash64(chain), lots)").alias("lot")).agg(
         F.collect_list(F.struct("chain", "side", "low", "high")).alias("parts"))
     holders = likely_rows(docs.select("doc_id", "text"), wanted.select("doc"))
     return (holders.withColumnRenamed("doc_id", "doc").join(lots, "doc").select("text", "parts")
