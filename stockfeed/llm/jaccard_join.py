@@ -259,6 +259,6 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """One document of each group of near copies: the one with the smallest id. Groups are those
     of five-word n-grams with a similarity of 0.8 or more. Ids may be missing or repeated."""
     rows = numbered_rows(docs)
-    groups = similar_groups(rows.select(F.col("row").alias("doc_id"), "text"), JoinSettings(words=5, percent=80))
+    groups = similar_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"), JoinSettings(words=5, percent=80))
     kept = groups.where("component_id = doc_id").select(F.col("doc_id").alias("row"))
-    return rows.join(kept, "row", "left_semi").select(docs.columns)
+    return rows.join(kept, "row", "left_semi").select("doc.*")

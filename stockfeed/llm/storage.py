@@ -21,9 +21,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered_rows(docs: DataFrame) -> DataFrame:
-    """The documents in a written table, with a number of their own in ``row`` that grows with
-    doc_id, nulls last. It tells rows apart whose doc_id is missing or repeated."""
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    """The documents in a written table, each whole in the column ``doc``, with a number of its own
+    in ``row`` that grows with doc_id, nulls last. It tells rows apart whose doc_id is missing or
+    repeated, and no column of the documents can clash with it."""
+    ordered = docs.select(F.struct("*").alias("doc")).orderBy(F.col("doc.doc_id").asc_nulls_last(), F.xxhash64("doc.text"))
     return saved(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered")
 
 

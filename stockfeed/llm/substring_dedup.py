@@ -434,7 +434,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Documents with every repeated passage left only where it comes first. Documents of which
     nothing remains go; ``n_chars`` is brought up to date. Ids may be missing or repeated."""
     rows, names = numbered_rows(docs), docs.columns
-    spans = (shared_passages(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "number")
+    spans = (shared_passages(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "number")
              .groupBy("number").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -445,7 +445,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     rest = docs.drop("text").schema.simpleString()
     joined = rows.join(spans, F.col("row") == F.col("number"), "left").select(
-        F.struct(*(c for c in names if c != "text")).alias("row"), "text", "spans")
+        F.col("doc").dropFields("text").alias("row"), "doc.text", "spans")
     new = {"text": F.col("left"), "n_chars": F.char_length("left").cast("long")}
     return (joined.mapInArrow(cut, f"row {rest}, left string").where("left is null or trim(left) <> ''")
             .select(*((new[c] if c in new else F.col("row")[c]).alias(c) for c in names)))
