@@ -66,12 +66,18 @@ class DigestIndex:
         self.keys = np.frombuffer(self.map, "<u8", count, 8)
         self.ends = np.frombuffer(self.map, "<u8", count, 8 + 8 * count)
         self.base = 8 + 16 * count
-        self.path_lengths = sorted({len(t) - t.index("/") for t in (self.string(i)[1:] for i in range(count))})
+        hosts = [t.partition("/")[::2] for t in (self.string(i)[1:] for i in range(count))]
+        self.path_lengths = sorted({1 + len(path) for _, path in hosts})
+        self.longest_host = max((len(host) for host, _ in hosts), default=0)
 
     def string(self, i: int) -> str:
         start = int(self.ends[i - 1]) if i else 0
         return self.map[self.base + start:self.base + int(self.ends[i])].decode()
 
+    def parents(self, host: str) -> list[str]:
+        """The host and the domains above it, but none longer than any rule's."""
+        return [host[i:] for i in range(max(0, len(host) - self.longest_host), len(host)) if not i or host[i - 1] == "."]
+
     def find(self, candidates: list[str]) -> list[str | None]:
         """For each candidate, verdict letter and rule if the very same string is a rule."""
         found: list[str | None] = [None] * len(candidates)
@@ -115,9 +121,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = CRAWL_RULES, default: s
             parts = [url_parts(u) for u in batch["url"].to_pylist()]
             owners, candidates = [], []
             for i, (host, path) in enumerate(parts):
-                labels = host.split(".")
-                for k in range(len(labels)) if host else ():
-                    parent = ".".join(labels[k:])
+                for parent in known.parents(host):
                     options = [parent + path[:n] for n in known.path_lengths if n <= len(path)]
                     candidates += options
                     owners += [i] * len(options)

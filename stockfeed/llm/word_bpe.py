@@ -66,7 +66,7 @@ class WordEncoder:
         """The greedy longest-match split; the last token carries the word end."""
         size, at, found = len(word), 0, []
         while True:
-            last = self.vocab.get(word[at:] + self.end)
+            last = self.vocab.get(word[at:] + self.end) if size - at <= self.longest else None
             if last is not None:
                 return [*found, last]
             for end in range(min(size - 1, at + self.longest), at, -1):

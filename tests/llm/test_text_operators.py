@@ -6,6 +6,7 @@ import base64
 import json
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -36,6 +37,15 @@ def test_word_encoding_equals_the_library(docs):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_a_very_long_word_is_encoded_in_linear_time():
+    path = word_bpe.tokenizer_path("word_bpe_49k.json")
+    word = "abcdefghij" * 100_000
+    start = time.process_time()
+    found = word_bpe.WordEncoder(path).encode([word])[0]
+    assert time.process_time() - start < 30
+    assert found == Tokenizer.from_file(path).encode(word, add_special_tokens=False).ids
+
+
 def test_pieces_cover_each_document_and_sequences_have_no_gaps(spark, docs):
     path, settings = word_bpe.tokenizer_path("byte_bpe_50k.json"), PackingSettings(capacity=16)
     library = Tokenizer.from_file(path)
@@ -139,16 +149,16 @@ def test_masking_keeps_rows_and_columns(spark, docs):
     assert {r.doc_id: r.text for r in found.collect()} == {**dict(enumerate(TEXTS)), 6: "[secret]"}
 
 
-@pytest.mark.parametrize("url, rule, verdict", [
+URLS = [
     ("http://A.Net/x", "net/", "block"), ("http://a.example.net/en/1", "example.net/en/", "allow"), ("http://example.com/de/?q", "example.com/de/", "block"),
-    ("http://net", None, "allow"), ("http://xnet/", None, "allow"), ("nothing", None, "allow"), (None, None, "allow"), ("http://b.org/fr/#t", "org/fr/", "allow")])
-def test_the_longest_url_rule_decides(url, rule, verdict):
-    index = url_filter.DigestIndex(url_filter.build_index(url_filter.CRAWL_RULES))
-    host, path = url_filter.url_parts(url)
-    labels = host.split(".")
-    found = [f for f in index.find([".".join(labels[k:]) + path[:n] for k in range(len(labels)) for n in index.path_lengths if n <= len(path)]) if f]
-    best = max(found, key=len, default=None)
-    assert (best and best[1:], {"b": "block"}.get((best or "a")[0], "allow")) == (rule, verdict)
+    ("http://net", None, "allow"), ("http://xnet/", None, "allow"), ("nothing", None, "allow"), (None, None, "allow"), ("http://b.org/fr/#t", "org/fr/", "allow"),
+    ("http://" + "a." * 500_000 + "net/", "net/", "block"), ("http://net/" + "a/" * 500_000, "net/", "block"), ("http://net./", None, "allow")]
+
+
+def test_the_longest_url_rule_decides(spark):
+    pages = spark.createDataFrame([(i, u) for i, (u, _, _) in enumerate(URLS)], "page_id long, url string")
+    assert {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(pages).select("page_id", "rule", "verdict").collect()} == {
+        i: (rule, verdict) for i, (_, rule, verdict) in enumerate(URLS)}
 
 
 def test_url_table(spark):
