@@ -2,15 +2,15 @@
 
 Lines that start with ``>`` quote earlier messages, one level per mark. Neighbouring lines of one
 level are one quotation, so a reply can quote several messages in turn. Each quotation is
-normalised and hashed, and joined to the first message of the conversation that says the same, as
-a whole or in one of its lines. A message replies to the one it quotes at the
+normalised and hashed, and linked to the nearest earlier message of the conversation that says the
+same, as a whole or in one of its lines. A message replies to the one it quotes at the
 first level. Messages are then ordered by thread, without their quotes. Everything is built from
 Spark's own functions, and a conversation is never gathered in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockfeed.llm.storage import saved
@@ -50,6 +50,25 @@ def passages(messages: DataFrame) -> DataFrame:
     return levels.select("id", "level", F.inline(F.when(several, F.concat(whole(-1), "parts")).otherwise(whole(0))))
 
 
+def nearest_origins(quotes: DataFrame, said: DataFrame, block: int = 1024) -> DataFrame:
+    """Add ``origin`` to each quote (conv_id, key, turn, ...): the last turn before it in ``said``
+    (conv_id, key, turn). Quotes without one go.
+
+    Turns are searched in blocks, and then among the last turns of earlier blocks, so wording that
+    fills a long conversation is spread over many tasks.
+    """
+    place = F.floor(F.col("turn") / block)
+    said = said.distinct().withColumns({"block": place, "origin": F.col("turn")})
+    inside = Window.partitionBy("conv_id", "key", "block").orderBy("turn", F.col("origin").asc_nulls_first())
+    before = Window.partitionBy("conv_id", "key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    events = quotes.withColumn("block", place).unionByName(said, allowMissingColumns=True)
+    near = events.withColumn("near", F.last("origin", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+    ends = (events.groupBy("conv_id", "key", "block").agg(F.max("origin").alias("end"))
+            .withColumn("far", F.max("end").over(before)).drop("end"))
+    return (near.where("origin is null").join(ends, ["conv_id", "key", "block"])
+            .withColumn("origin", F.coalesce("near", "far")).where("origin is not null").drop("near", "far", "block"))
+
+
 def link_quotations(conversations: DataFrame) -> DataFrame:
     """conv_id, thread, turn, role, reply_to, quoted_turns and text of every message.
 
@@ -65,13 +84,13 @@ def link_quotations(conversations: DataFrame) -> DataFrame:
 
     own = said.where("level = 0")
     keys = F.array_distinct(F.concat(F.array(_key(F.col("said"))), F.transform(F.split("said", "\n"), _key)))
-    origins = (own.select("conv_id", "turn", F.explode(keys).alias("key")).where("key is not null")
-               .groupBy("conv_id", "key").agg(F.min("turn").alias("origin")))
+    known = "conv_id is not null and turn is not null and key is not null"
+    origins = own.select("conv_id", "turn", F.explode(keys).alias("key")).where(known)
     first_line = F.when(F.col("part") >= 0, _key(F.substring_index("said", "\n", 1)))
     quotes = said.where("level > 0").select(
-        "id", "conv_id", "turn", "level", "part", F.posexplode(F.array(_key(F.col("said")), first_line)).alias("way", "key"))
+        "id", "conv_id", "turn", "level", "part", F.posexplode(F.array(_key(F.col("said")), first_line)).alias("way", "key")).where(known)
     turns = F.array_sort(F.collect_list(F.struct("part", "origin")))
-    found = (quotes.join(origins, ["conv_id", "key"]).where("origin < turn")
+    found = (nearest_origins(quotes, origins)
              .groupBy("id", "level", "part").agg(F.min_by("origin", "way").alias("origin"))
              .groupBy("id", "level").agg(turns.alias("parts"))
              .withColumn("parts", F.when(F.col("parts")[0]["part"] < 0, F.slice("parts", 1, 1)).otherwise(F.col("parts")))
@@ -79,7 +98,7 @@ def link_quotations(conversations: DataFrame) -> DataFrame:
              .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("level", "origins"))).alias("found"))
              .select("id", F.flatten(F.transform("found", lambda x: x["origins"])).alias("quoted_turns"),
                      F.get(F.filter("found", lambda x: x["level"] == 1), F.lit(0))["origins"][0].alias("reply_to")))
-    linked = messages.join(found, "id", "left").join(own.select("id", "said"), "id", "left")
+    linked = saved(messages.join(found, "id", "left").join(own.select("id", "said"), "id", "left"), "linked")
 
     result = linked.join(threads(linked), ["conv_id", "turn"], "left")
     clean = F.when(F.col("text").isNotNull(), F.trim(F.coalesce("said", F.lit(""))))

@@ -158,3 +158,12 @@ def test_every_message_quoted_in_turn_is_found(spark):
     got = {r.turn: r for r in link_quotations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
     assert (got[3].quoted_turns, got[3].reply_to, got[3].text) == ([0, 1, 2], 0, "Yes.\nNo.\nMe.")
     assert (got[4].quoted_turns, got[4].reply_to, got[4].text) == ([3, 2], 3, "Good.")
+
+
+def test_a_quote_links_to_the_nearest_earlier_message(spark):
+    # Made-up chat turns.
+    turns = [(1, 0, "a", "Thanks!"), (1, 1, "b", "Sure."), (1, 2, "a", "Thanks!"), (1, 3, "b", "> Thanks!\nWelcome."),
+             (1, 4, "a", "Thanks!"), (1, 3000, "b", "> thanks\nAgain."), (1, 3001, "b", "> Later\nNo."), (1, 3002, "b", "Later"), (1, None, "a", "> Sure.\nx")]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    got = {r.turn: (r.thread, r.reply_to) for r in link_quotations(rows).collect()}
+    assert got == {0: (0, None), 1: (1, None), 2: (2, None), 3: (2, 2), 4: (4, None), 3000: (4, 4), 3001: (3001, None), 3002: (3002, None), None: (None, None)}
