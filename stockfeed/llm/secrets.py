@@ -14,7 +14,8 @@ import base64
 import binascii
 import json
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +41,9 @@ HEX_LINE = re.compile(r"[0-9A-Fa-f]++")
 LINE_END = re.compile(r"""[ \t"']*+(?:(?:[\r\n]|\\+[rn])[ \t"']*+)++""")
 LAYOUT = re.compile(r"""\\+[nrt]|[\\\s"']""")
 
-SEQUENCE, INTEGER = 0x30, 0x02
+SEQUENCE, INTEGER, OCTETS, OBJECT_ID = 0x30, 0x02, 0x04, 0x06
+# Object ids of the password-based encryption of keys begin like this (PKCS #5 and #12).
+PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 OPENSSH = b"openssh-key-v1\0"
 
 
@@ -67,7 +70,8 @@ def fields(data: bytes) -> list[tuple[int, bytes]] | None:
 
 def private_key(data: bytes) -> bool:
     """One ASN.1 sequence whose first field is a version of 0 to 3 and whose nested sequences
-    parse too, or an OpenSSH key whose first string's length fits."""
+    parse too, an encrypted key that names its password-based method, or an OpenSSH key whose
+    first string's length fits."""
     if data.startswith(OPENSSH):
         rest = data[len(OPENSSH):]
         return len(rest) > 4 and 0 < int.from_bytes(rest[:4]) <= len(rest) - 4
@@ -75,6 +79,9 @@ def private_key(data: bytes) -> bool:
     if not outer or len(outer) != 1 or outer[0][0] != SEQUENCE:
         return False
     inner = fields(outer[0][1])
+    if inner and [tag for tag, _ in inner] == [SEQUENCE, OCTETS]:
+        method = fields(inner[0][1])
+        return bool(method) and method[0][0] == OBJECT_ID and method[0][1].startswith(PASSWORD_BASED)
     return (inner is not None and len(inner) >= 3 and inner[0][0] == INTEGER
             and len(inner[0][1]) == 1 and inner[0][1][0] <= 3
             and all(fields(value) is not None for tag, value in inner if tag == SEQUENCE))
@@ -93,48 +100,89 @@ def from_hex(text: str) -> bytes:
     return bytes.fromhex(text[:len(text) // 2 * 2])
 
 
-def stated_size(data: bytes) -> int:
-    """How many bytes the key that begins with ``data`` has by its own lengths; 0 if it is none.
-    The first 8 bytes do for an ASN.1 sequence, an OpenSSH key must be there as a whole."""
-    if data.startswith(OPENSSH):
-        # Cipher, key derivation and its options; the number of keys; the public keys and the private part.
-        at = len(OPENSSH)
-        for _ in range(3):
-            at += 4 + int.from_bytes(data[at:at + 4])
-        left, at = int.from_bytes(data[at:at + 4]) + 1, at + 4
-        while left and at < len(data):
-            left, at = left - 1, at + 4 + int.from_bytes(data[at:at + 4])
-        return at if not left and at <= len(data) else 0
+def sequence_size(data: bytes) -> int:
+    """How many bytes the ASN.1 key that begins with these 8 or more has by its own length; 0 if it is none."""
     if len(data) < 8 or data[0] != SEQUENCE:
         return 0
     count = data[1] & 0x7F if data[1] & 0x80 else 0
-    if count > 4 or data[1] == 0x80 or data[2 + count] != INTEGER:
+    if count > 4 or data[1] == 0x80 or data[2 + count] not in (INTEGER, SEQUENCE):
         return 0
     return 2 + count + (int.from_bytes(data[2:2 + count]) if count else data[1])
 
 
-def key_end(text: str, start: int, line: re.Pattern) -> int:
-    """Where the encoded key that begins at ``start`` ends, perhaps some lines on; 0 if there is none."""
-    decode, least = (from_hex, 64) if line is HEX_LINE else (from_base64, 40)
-    digits = lambda size: 2 * size if line is HEX_LINE else -(-4 * size // 3)
-    found = line.match(text, start)
-    first = LAYOUT.sub("", found[0]).rstrip("=")
-    opened = decode(first[:24]).startswith(OPENSSH)
-    wanted = 0 if opened else digits(stated_size(decode(first[:16])))
-    if not opened and wanted < least:
-        return 0
-    parts, ends, size = [], {}, 0
-    while found:
-        parts.append(LAYOUT.sub("", found[0]).rstrip("="))
-        size += len(parts[-1])
-        ends[size] = found.end()
-        gap = None if found[0].endswith("=") or (wanted and size >= wanted) else LINE_END.match(text, found.end())
-        found = gap and line.match(text, gap.end())
-    if opened:  # one without all its parts still counts where its first line ends
-        whole = "".join(parts)
-        wanted = digits(stated_size(decode(whole[:len(whole) // 4 * 4]) if len(whole) % 4 == 1 else decode(whole)))
-        wanted = wanted if wanted in ends else len(first)
-    return ends[wanted] if wanted in ends and private_key(decode("".join(parts)[:wanted])) else 0
+def openssh_size(read: Callable[[int], bytes]) -> int:
+    """The same for an OpenSSH key. ``read`` returns the 4 bytes at a place, none past the end."""
+    # Cipher, key derivation and its options; the number of keys; the public keys and the private part.
+    at = len(OPENSSH)
+    for _ in range(3):
+        at += 4 + int.from_bytes(read(at))
+    left, at = int.from_bytes(read(at)) + 1, at + 4
+    while left and (length := read(at)):
+        left, at = left - 1, at + 4 + int.from_bytes(length)
+    return 0 if left else at
+
+
+class Run:
+    """Encoded lines that follow each other: all their digits, and where each line ends, counted
+    in digits (from 0 before the first line) and in the text."""
+
+    def __init__(self):
+        self.digits, self.sizes, self.ends = "", [0], [0]
+
+
+class EncodedLines:
+    """The runs of encoded lines in a text. Each line is scanned once, however many keys seem to
+    begin before it, so the time for a text grows with its length only."""
+
+    def __init__(self, text: str, line: re.Pattern):
+        self.text, self.line = text, line
+        self.places: dict[int, tuple[Run, int]] = {}
+
+    def after(self, end: int) -> tuple[Run, int]:
+        """The run that goes on after the line that ends at ``end``, and how many of its lines come before."""
+        gap = LINE_END.match(self.text, end)
+        if not gap:
+            return Run(), 0
+        if gap.end() not in self.places:
+            run, parts, found = Run(), [], self.line.match(self.text, gap.end())
+            self.places[gap.end()] = (run, 0)
+            while found:
+                self.places[found.start()] = (run, len(parts))
+                parts.append(LAYOUT.sub("", found[0]).rstrip("="))
+                run.sizes.append(run.sizes[-1] + len(parts[-1]))
+                run.ends.append(found.end())
+                further = None if found[0].endswith("=") else LINE_END.match(self.text, found.end())
+                found = further and self.line.match(self.text, further.end())
+            run.digits = "".join(parts)
+        return self.places[gap.end()]
+
+    def key_end(self, start: int) -> int:
+        """Where the encoded key that begins at ``start`` ends, perhaps some lines on; 0 if there is none."""
+        in_hex = self.line is HEX_LINE
+        decode, least = (from_hex, 64) if in_hex else (from_base64, 40)
+        digits = lambda size: 2 * size if in_hex else -(-4 * size // 3)
+        found = self.line.match(self.text, start)
+        first = LAYOUT.sub("", found[0]).rstrip("=")
+        opened = decode(first[:24]).startswith(OPENSSH)
+        wanted = 0 if opened else digits(sequence_size(decode(first[:16])))
+        if not opened and wanted < least:
+            return 0
+        run, before = (Run(), 0) if found[0].endswith("=") else self.after(found.end())
+        # Places in the run's digits are as far from places in the key's.
+        shift = run.sizes[before] - len(first)
+        part = lambda a, b: first[a:b] + run.digits[max(a, len(first)) + shift:max(b, len(first)) + shift]
+
+        def end_of(size: int) -> int:
+            if size == len(first):
+                return found.end()
+            line = bisect_left(run.sizes, size + shift)
+            return run.ends[line] if before < line < len(run.sizes) and run.sizes[line] == size + shift else 0
+
+        if opened:  # one without all its parts still counts where its first line ends
+            wanted = digits(openssh_size(lambda at: decode(part(at // 3 * 4, at // 3 * 4 + 8))[at % 3:at % 3 + 4]))
+            wanted = wanted if end_of(wanted) else len(first)
+        end = end_of(wanted)
+        return end if end and private_key(decode(part(0, wanted))) else 0
 
 
 def signed_token(header: str) -> bool:
@@ -154,7 +202,8 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     if "PRIVATE KEY-----" in text:
         found += [(m.start(), 3, m.end()) for m in PEM.finditer(text) if private_key(from_base64(m[2]))]
     for kind, begin, line in ((4, ENCODED, BASE64_LINE), (5, HEX_KEY, HEX_LINE)):
-        found += [(m.start(), kind, end) for m in begin.finditer(text) if (end := key_end(text, m.start(), line))]
+        lines = EncodedLines(text, line)
+        found += [(m.start(), kind, end) for m in begin.finditer(text) if (end := lines.key_end(m.start()))]
     if "eyJ" in text:
         found += [(m.start(), 6, m.end()) for m in JWT.finditer(text) if signed_token(m[1])]
     return sorted(found)

@@ -142,6 +142,22 @@ def test_keys_are_found_over_line_ends(key, end):
     assert key is SSH_KEY or not secrets.find_secrets(f"so{end}{cut}{end}")
 
 
+# Made up: what begins each line looks like the start of a key that is longer than the text.
+@pytest.mark.parametrize("begin", ["MIMP//8C" + "A" * 56, "MIIEowIBAAKCAQEA" + "A" * 48, "b3BlbnNzaC1rZXktdjEA" + "A" * 44, "30830fffff02" + "0" * 52])
+def test_a_megabyte_of_key_starts_takes_seconds(begin):
+    start = time.process_time()
+    secrets.find_secrets(f"{begin}\n" * 16_000)
+    assert time.process_time() - start < 10
+
+
+def test_encrypted_keys_are_found():
+    # Made up: a key encrypted by a password, and the same structure under another object id.
+    method = lambda name: der(0x30, der(0x06, bytes.fromhex(name)) + der(0x30, b""))
+    key, other = (der(0x30, method(n) + der(0x04, bytes(range(200)))) for n in ("2a864886f70d01050d", "2a864886f70d010101"))
+    assert [secrets.KINDS[k] for _, k, _ in secrets.find_secrets(f"so {lines_of(key, chr(10))} is")] == ["key"]
+    assert not secrets.find_secrets(f"so {lines_of(other, chr(10))} is")
+
+
 def test_masking_keeps_rows_and_columns(spark, docs):
     found = secrets.without_secrets(spark, docs, "")
     assert found.columns == docs.columns
