@@ -169,19 +169,29 @@ def _possible(settings: JoinSettings, one: str, other: str) -> Column:
     return 100 * shared >= settings.percent * (n + m - shared)
 
 
-def _not_ruled_out(pairs: DataFrame, sketches: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The pairs (a, b, n, m) whose sketches (doc, sketch) leave it open whether they are similar."""
-    bits = "aggregate(zip_with(x, y, (p, q) -> bit_count(p ^ q)), 0, (total, n) -> total + n)"
-    return (pairs.join(sketches.selectExpr("doc as a", "sketch as x"), "a")
-            .join(sketches.selectExpr("doc as b", "sketch as y"), "b")
-            .where(f"{100 + settings.percent} * {bits} <= {100 - settings.percent} * (n + m)").select("a", "b", "n", "m"))
+def _alike(settings: JoinSettings, one: str, other: str, sizes: str) -> Column:
+    """Whether two sketches leave it open that their sets, of ``sizes`` n-grams together, are similar."""
+    bits = f"aggregate(zip_with({one}, {other}, (p, q) -> bit_count(p ^ q)), 0, (total, k) -> total + k)"
+    return F.expr(f"{100 + settings.percent} * {bits} <= {100 - settings.percent} * ({sizes})")
 
 
-def region_components(regions: DataFrame, docs: DataFrame, sketches: DataFrame, settings: JoinSettings) -> DataFrame:
+def _sketches_of(signed: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """The sketches (name, sketch) of the documents in ``ids``, and perhaps of a few more."""
+    return likely_rows(signed.select("doc_id", "sketch"), ids).withColumnRenamed("doc_id", name)
+
+
+def _not_ruled_out(pairs: DataFrame, signed: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The pairs (a, b, n, m) whose sketches leave it open whether they are similar."""
+    x, y = (_sketches_of(signed, pairs.select(side), side) for side in "ab")
+    return (pairs.join(x.withColumnRenamed("sketch", "x"), "a").join(y.withColumnRenamed("sketch", "y"), "b")
+            .where(_alike(settings, "x", "y", "n + m")).select("a", "b", "n", "m"))
+
+
+def region_components(regions: DataFrame, docs: DataFrame, signed: DataFrame, settings: JoinSettings) -> DataFrame:
     """The components (doc, component) of all documents within the threshold that share a region.
 
     ``regions`` has a row (region, doc, n, pos) for each member: its set size, and how many of its
-    n-grams come before the region's own.
+    n-grams come before the region's own. ``signed`` has the sketches.
     """
     links, rounds = None, 0
     active = regions.withColumns({"away": F.lit(None).cast("double"), "component": F.col("doc")})
@@ -195,6 +205,8 @@ def region_components(regions: DataFrame, docs: DataFrame, sketches: DataFrame,
                     .where(_possible(settings, "", "p."))
                     .select(F.col("doc").alias("a"), F.col("p.doc").alias("b"), "n", F.col("p.n").alias("m")))
         members = active.where(small)
+        if rounds:  # these regions may be large, so their pairs are ruled out before any is shuffled
+            members = members.join(_sketches_of(signed, members.select("doc"), "doc"), "doc")
         x, y = members.alias("x"), members.alias("y")
         # Members linked to a common document already are in one component; at unlike distances
         # from the region's last pivot they can't be linked.
@@ -203,8 +215,10 @@ def region_components(regions: DataFrame, docs: DataFrame, sketches: DataFrame,
         each = (x.join(y, F.col("x.region") == F.col("y.region"))
                 .where((F.col("x.doc") < F.col("y.doc")) & (F.col("x.component") != F.col("y.component")) & (known | window))
                 .where(_possible(settings, "x.", "y."))
+                .where(_alike(settings, "x.sketch", "y.sketch", "x.n + y.n") if rounds else F.lit(True))
                 .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"), F.col("x.n").alias("n"), F.col("y.n").alias("m")))
-        sizes = saved(_not_ruled_out(to_pivot.unionByName(each).distinct(), sketches, settings), "pairs")
+        candidates = saved(to_pivot.unionByName(each).distinct(), "candidates")
+        sizes = saved(_not_ruled_out(candidates, signed, settings), "pairs")
         # Few documents are left to compare, so their sets are built again rather than kept for all.
         used = sizes.select("a").unionAll(sizes.select("b"))
         sets = saved(whole_sets(likely_rows(docs, used), settings), "sets")
@@ -244,8 +258,7 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
                             F.posexplode("first").alias("pos", "region"))
     shared = grams.groupBy("region").agg(F.count("*").alias("size")).where("size > 1").select("region")
     regions = saved(grams.join(shared, "region").select("region", "doc", "n", "pos"), "regions")
-    sketches = distinct.select(F.col("doc_id").alias("doc"), "sketch")
-    part = region_components(regions, docs, sketches, settings).withColumnRenamed("doc", "copy_of")
+    part = region_components(regions, docs, signed, settings).withColumnRenamed("doc", "copy_of")
     return (signed.select("doc_id", "n_shingles", "digest").join(copies, "digest", "left").join(part, "copy_of", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "copy_of", "doc_id").alias("component_id")))
 
