@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -103,6 +104,39 @@ def test_feed_parts_join_to_one_file(spark, tables_dir):
     assert blank(read_feed_csv(spark, f"{root}/many").collect()) == blank(run.feed(spark).collect())
 
 
+def test_several_tasks_write_and_read_one_feed_file(spark):
+    # Made-up remark names with everything that a CSV value can hold.
+    names = ["plain", 'a "tall", boot', "two\nlines", '"\n"', "\n\n", "cr\r\nlf", 'x"\n,"y', ""]
+    rows = spark.range(400).select(
+        F.format_string("S%05d", "id").alias("sku"), F.col("id").alias("qty"), F.lit(1).alias("is_in_stock"),
+        F.lit("2026/01/02").alias("sort_date"), F.lit("").alias("ean"), F.expr("cast(id / 4 as decimal(10,2))").alias("price"),
+        F.element_at(F.array(*map(F.lit, names)), (F.col("id") % len(names) + 1).cast("int")).alias("REM"),
+        F.element_at(F.array(*map(F.lit, names)), (F.col("id") % 5 + 1).cast("int")).alias("REM2"), F.lit("S19").alias("season"),
+        F.col("id").alias("group_id"), F.lit(1).alias("line_in_group"))
+    path = work_path(spark, "one_file")
+    settings = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        write_feed(rows, path, escape=True, one_file=True)
+        (name,) = [p for p in os.listdir(path) if p.startswith("part-")]
+        text = open(f"{path}/{name}", encoding="utf-8", newline="").read()
+        assert text.startswith(FEED_HEADER + "\n") and text.count(FEED_HEADER) == 1
+        skus = re.findall('^"(S[0-9]{5})"', text, re.M)
+        assert skus == sorted(skus) and len(skus) == 400
+        back = read_feed_csv(spark, path)
+        assert as_multiset(back.collect()) == as_multiset(rows.select(*back.columns).collect())
+        assert spark.read.text(path).rdd.getNumPartitions() > 3
+        plain = work_path(spark, "one_file")
+        write_feed(rows.withColumn("REM", F.lit('"')).withColumn("REM2", F.lit(",")), plain, escape=True, one_file=True)
+        assert read_feed_csv(spark, plain).rdd.getNumPartitions() > 3
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def stock(spark, *rows):
     return make_table(spark, "branch_stock", [dict(zip(("REF", "COLOUR", "BRANCH", "Q11", "LY12"), r)) for r in rows])
 
