@@ -5,8 +5,8 @@ little-endian integers), one 32-byte descriptor per field (name, type, length),
 terminator, then fixed-width records that start with a deletion flag ('*' = deleted).
 
 Spark lists the files. Tasks read their headers first, then ranges of their records, so that
-several tasks share a large file and none holds more than one range. Python only cuts records
-into fields; Spark's functions turn these into values. Character fields lose trailing blanks and
+several tasks share a large file and none holds more than one range. Array operations cut records
+into fields and read whole numbers; Spark's functions turn the rest into values. Character fields lose trailing blanks and
 read as NULL when blank; numeric fields read as NULL when blank or not a number, and a
 fraction in a whole-number field fails the read, as does a file shorter than its header
 says; date fields are YYYYMMDD. Bytes decode as ISO-8859-1.
@@ -14,8 +14,10 @@ says; date fields are YYYYMMDD. Bytes decode as ISO-8859-1.
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Callable, Iterator
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockfeed.schemas import GROSS_COLUMNS, RESERVED_COLUMNS
-from stockfeed.sources.tables import whole
 
 ENCODING = "ISO-8859-1"
 DELETED_FLAG = "*"
@@ -95,8 +96,53 @@ def check_fields(layouts: DataFrame, names: list[str]) -> None:
                                 + "; ".join(f"{path}: {', '.join(missing)}" for path, missing in lacking))
 
 
-def _read_ranges(names: list[str]) -> Callable:
-    """The undeleted records of each range: file, position and the bytes of each declared field."""
+WHOLE_NUMBERS = {T.ByteType(): np.int8, T.ShortType(): np.int16, T.IntegerType(): np.int32, T.LongType(): np.int64}
+
+
+# What Java's decimals read, apart from blanks and control characters around it.
+NUMBER = re.compile(r"[\x00-\x20]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,9})?)[\x00-\x20]*")
+
+
+def _whole_number(text: str, name: str, limits: np.iinfo) -> int | None:
+    """A number in any form, or None for other text; fails when it has a fraction or is too large."""
+    found = NUMBER.fullmatch(text)
+    number = Decimal(found[1]) if found else None
+    if number is None or number.adjusted() >= 32 and number:
+        return None
+    number = round(number, 6) if number.adjusted() > -8 else Decimal(0)
+    if number != int(number):
+        raise ValueError(f"{name} takes whole numbers, not {number}")
+    if not limits.min <= number <= limits.max:
+        raise ValueError(f"{name} can't hold {number}")
+    return int(number)
+
+
+def _whole_numbers(field: np.ndarray, name: str, kind: type) -> pa.Array:
+    """The numbers of a field, whose n-th characters are in row n of ``field``. Digits after blanks
+    and perhaps a minus are read all at once, other forms one by one."""
+    size, limits = field.shape[1], np.iinfo(kind)
+    value, plain = np.zeros(size, np.int64), np.full(size, len(field) <= 18)
+    begun, minus, digits = np.zeros(size, bool), np.zeros(size, bool), np.zeros(size, bool)
+    for character in field:
+        digit = character - np.uint8(ord("0"))
+        is_digit, is_minus = digit < 10, character == ord("-")
+        plain &= is_digit | (~begun & (is_minus | (character == ord(" "))))
+        value = np.where(is_digit, value * 10 + digit, value)
+        minus |= is_minus
+        digits |= is_digit
+        begun |= is_digit | is_minus
+    value = np.where(minus, -value, value)
+    plain &= digits & (value >= limits.min) & (value <= limits.max)
+    for i in np.flatnonzero(~plain & (field != ord(" ")).any(axis=0)).tolist():
+        number = _whole_number(field[:, i].tobytes().decode(ENCODING), name, limits)
+        if number is not None:
+            value[i], plain[i] = number, True
+    return pa.array(np.where(plain, value, 0).astype(kind), mask=~plain)
+
+
+def _read_ranges(schema: T.StructType) -> Callable:
+    """The undeleted records of each range: file, position and each declared field, whole numbers as
+    such and all else as bytes."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for r in (row for batch in batches for row in batch.to_pylist()):
             size = r["count"] * r["width"]
@@ -106,26 +152,30 @@ def _read_ranges(names: list[str]) -> Callable:
                 raise ValueError(f"{r['path']} is cut short: its header promises {r['records']} records")
             records = np.frombuffer(content, np.uint8).reshape(r["count"], r["width"])
             kept = np.flatnonzero(records[:, 0] != ord(DELETED_FLAG))
-            fields = [pa.FixedSizeBinaryArray.from_buffers(
-                pa.binary(width), len(kept), [None, pa.py_buffer(records[kept, start:start + width].tobytes())]).cast(pa.binary())
-                for start, width in zip(r["starts"], r["widths"])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r["path"].rsplit("/", 1)[-1]] * len(kept), pa.string()), pa.array(r["first"] + kept + 1, pa.int64()), *fields],
-                names=["file", "row_no", *names])
+            columns = np.ascontiguousarray(records[kept].T)
+            found = {"file": pa.array([r["path"].rsplit("/", 1)[-1]] * len(kept), pa.string()),
+                     "row_no": pa.array(r["first"] + kept + 1, pa.int64())}
+            for f, start, width in zip(schema.fields, r["starts"], r["widths"]):
+                field = columns[start:start + width]
+                if f.dataType in WHOLE_NUMBERS:
+                    found[f.name] = _whole_numbers(field, f.name, WHOLE_NUMBERS[f.dataType])
+                else:
+                    found[f.name] = pa.FixedSizeBinaryArray.from_buffers(
+                        pa.binary(width), len(kept), [None, pa.py_buffer(field.T.tobytes())]).cast(pa.binary())
+            yield pa.RecordBatch.from_pydict(found)
     return read
 
 
 def _value(f: T.StructField) -> Column:
-    raw = F.decode(F.col(f.name), ENCODING)
+    if f.dataType in WHOLE_NUMBERS:
+        return F.col(f"`{f.name}`")
+    raw = F.decode(F.col(f"`{f.name}`"), ENCODING)
     if isinstance(f.dataType, T.StringType):
         text = F.rtrim(raw)
         return F.when(F.length(text) > 0, text).alias(f.name)
     if isinstance(f.dataType, T.DateType):
         return F.to_date(F.nullif(F.trim(raw), F.lit("")), "yyyyMMdd").alias(f.name)
-    number = F.trim(raw).try_cast("decimal(38,6)")
-    if isinstance(f.dataType, T.IntegralType):
-        number = whole(number, f.name)
-    return number.cast(f.dataType).alias(f.name)
+    return F.trim(raw).try_cast("decimal(38,6)").cast(f.dataType).alias(f.name)
 
 
 def read_dbf(spark: SparkSession, path: str, schema: T.StructType = BRANCH_STOCK_FIELDS,
@@ -141,8 +191,9 @@ def read_dbf(spark: SparkSession, path: str, schema: T.StructType = BRANCH_STOCK
               .withColumn("first", F.explode(F.expr("sequence(0L, records - 1, step)")))
               .withColumn("count", F.least("step", F.col("records") - F.col("first"))).drop("step"))
     tasks = min(max(1, ranges.count()), MOST_TASKS)
-    raw = ", ".join(f"`{n}` binary" for n in names)
-    return (ranges.repartition(tasks).mapInArrow(_read_ranges(names), f"file string, row_no long, {raw}")
+    raw = ", ".join(f"`{f.name}` {f.dataType.simpleString() if f.dataType in WHOLE_NUMBERS else 'binary'}"
+                    for f in schema.fields)
+    return (ranges.repartition(tasks).mapInArrow(_read_ranges(schema), f"file string, row_no long, {raw}")
             .select("file", "row_no", *[_value(f) for f in schema.fields]))
 
 

@@ -40,6 +40,16 @@ def test_whole_decimals_are_read_and_other_text_is_null(spark, tmp_path):
     assert len(got) == 5
 
 
+def test_numbers_are_read_in_every_form(spark, tmp_path):
+    forms = {"12": 12, "-7": -7, "-0": 0, "007": 7, "999999": 999999, "+5": 5, "4     ": 4, "-8  ": -8, "6.0": 6,
+             "1e2": 100, "-": None, "1-2": None, "- 3": None, "1 2": None, "--1": None, "": None}
+    dbf(tmp_path / "a" / "stock.dbf", list(forms))
+    got = {r.row_no: r.Q11 for r in read_dbf(spark, f"{tmp_path}/a", STOCK).collect()}
+    assert [got[i + 1] for i in range(len(forms))] == list(forms.values())
+    # Casts of every number of a wide table cost more than all else.
+    assert "cast" not in read_dbf(spark, f"{tmp_path}/a", STOCK)._jdf.queryExecution().optimizedPlan().toString().split("MapInArrow")[0]
+
+
 @pytest.mark.parametrize("quantities, declared, message", [(["2.5"], None, "whole numbers"), (["1"], 3, "cut short")])
 def test_fractions_and_short_files_fail(spark, tmp_path, quantities, declared, message):
     dbf(tmp_path / "a" / "stock.dbf", quantities, declared)
