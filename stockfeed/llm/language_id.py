@@ -15,8 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockfeed.llm.pretokens import PieceCache
 from stockfeed.llm.storage import corpus_table
@@ -90,22 +92,28 @@ def fit(labelled: DataFrame, settings: LanguageSettings = LanguageSettings()) ->
 
 
 class LanguageModel:
-    """Log frequencies of words and n-grams, one value for each language."""
-
-    def __init__(self, rows: list):
-        self.langs = sorted({r["lang"] for r in rows})
-        place = {lang: i for i, lang in enumerate(self.langs)}
-        floor = {r["size"]: math.log(0.5 / r["total"]) for r in sorted(rows, key=lambda r: r["total"])}
-        self.tables: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST_GRAM + 1)]
-        for r in rows:
-            table = self.tables[r["size"]]
-            if r["piece"] not in table:
-                table[r["piece"]] = np.full(len(self.langs), floor[r["size"]], np.float32)
-            table[r["piece"]][place[r["lang"]]] = math.log(r["n"] / r["total"])
+    """Log frequencies of words and n-grams: per size one array, with a row for each piece and a
+    column for each language. ``pieces`` are the columns of ``fit``, without repeats."""
+
+    def __init__(self, pieces: pa.Table):
+        self.langs = sorted(pc.unique(pieces["lang"]).to_pylist())
+        self.places: list[dict[str, int]] = []
+        self.scores: list[np.ndarray] = []
+        for size in range(LONGEST_GRAM + 1):
+            part = pieces.filter(pc.equal(pieces["size"], size)).combine_chunks()
+            totals, counts = part["total"].to_numpy(), part["n"].to_numpy()
+            floor = math.log(0.5 / totals.max()) if len(totals) else 0.0
+            known = pc.unique(part["piece"])
+            scores = np.full((len(known), len(self.langs)), floor, np.float32)
+            row = pc.index_in(part["piece"], known).to_numpy()
+            column = pc.index_in(part["lang"], pa.array(self.langs, pa.string())).to_numpy()
+            scores[row, column] = np.fromiter(map(math.log, (counts / totals).tolist()), np.float64, len(counts))
+            self.places.append({piece: i for i, piece in enumerate(known.to_pylist())})
+            self.scores.append(scores)
 
     def word(self, word: str) -> np.ndarray:
-        known = self.tables[0].get(word)
-        return self.backoff(word) if known is None else known
+        known = self.places[0].get(word)
+        return self.backoff(word) if known is None else self.scores[0][known]
 
     def backoff(self, word: str) -> np.ndarray:
         """The mean over the word's positions of the longest known n-gram starting there."""
@@ -113,26 +121,27 @@ class LanguageModel:
         for i in range(len(marked) - 1):
             for size in range(LONGEST_GRAM, 0, -1):
                 piece = marked[i:i + size]
-                values = self.tables[size].get(piece) if len(piece) == size else None
-                if values is not None:
-                    total += values
+                place = self.places[size].get(piece) if len(piece) == size else None
+                if place is not None:
+                    total += self.scores[size][place]
                     used += 1
                     break
         return total / max(1, used)
 
 
-def predict(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to (doc_id, text, ...); text itself is dropped.
+def predict(docs: DataFrame, model: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Add ``lang_pred`` and ``score`` to (doc_id, text, ...); text itself is dropped, unless
+    ``keep_text``.
 
     ``score`` is the winner's share of the evidence, from 0 to 1. Texts that are null or hold
     no letters, and every text when the model is empty, get ``und`` and score 0. Ties go to
     the alphabetically first language.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model.collect())
-    kept = [f for f in docs.schema.fields if f.name not in ("text", "lang_pred", "score")]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept),
-                        "lang_pred string", "score double"])
+    shared = spark.sparkContext.broadcast(model.toArrow())
+    dropped = ("lang_pred", "score") if keep_text else ("text", "lang_pred", "score")
+    kept = [f for f in docs.schema.fields if f.name not in dropped]
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in kept]).add("lang_pred", "string").add("score", "double")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = LanguageModel(shared.value)
@@ -163,7 +172,7 @@ def predict(docs: DataFrame, model: DataFrame) -> DataFrame:
                 [*(batch[f.name] for f in kept), pa.array(names, pa.string()), pa.array(scores)],
                 names=[*(f.name for f in kept), "lang_pred", "score"])
 
-    return docs.select(*(f.name for f in kept), "text").mapInArrow(score, schema)
+    return docs.select(*(f.name for f in kept), *([] if keep_text else ["text"])).mapInArrow(score, schema)
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -181,7 +190,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str, least: float = 0.5) -> DataFrame:
     """Keep the documents whose language is recognised; rows and columns stay as they are."""
     model = fit(docs.where(~held_out()))
-    names = docs.columns
-    row = docs.select(F.struct(*names).alias("row"), "text")
-    return (predict(row, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
-            .select("row.*"))
+    # The other columns travel in one, where no name can clash, and the text only once.
+    row = docs.select(F.struct(*(f"`{c}`" for c in docs.columns if c != "text")).alias("row"), "text")
+    return (predict(row, model, keep_text=True).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
+            .select(*(F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns)))

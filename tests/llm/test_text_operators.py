@@ -103,6 +103,15 @@ KEY = der(0x30, der(0x02, b"\0") + der(0x02, bytes(range(64))) + der(0x02, b"\1\
 TOKEN = ".".join(base64.urlsafe_b64encode(x).decode().rstrip("=") for x in (json.dumps({"alg": "none"}).encode(), b"{}", b"sig"))
 
 
+def test_texts_are_sent_to_the_language_model_once(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "the cat sat on the mat", "en", 1) for i in range(8)], "doc_id long, text string, lang string, `a.b` int")
+    seen, predict = [], language_id.predict
+    monkeypatch.setattr(language_id, "predict", lambda rows, *args, **kw: seen.append(rows.schema) or predict(rows, *args, **kw))
+    kept = language_id.with_language(spark, docs, "")
+    assert seen[0].simpleString().count("text") == 1
+    assert kept.columns == docs.columns and sorted(kept.collect()) == sorted(docs.collect())
+
+
 @pytest.mark.parametrize("text, kinds", [
     ('API_KEY = "abcdef', ["assign"]), ("token: abc", []), ("ſecret=abcdef", []), ("AKIA" + "A" * 16, ["access"]), ("0f" * 12, ["hex"]),
     (base64.b64encode(KEY).decode(), ["key"]), (base64.b64encode(KEY[:-3]).decode(), []), (KEY.hex().upper(), ["hex", "hexkey"]),
