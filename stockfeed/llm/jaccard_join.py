@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stockfeed.llm.components import components
 from stockfeed.llm.storage import corpus_table, likely_rows, numbered_rows, saved
-from stockfeed.llm.text_arrays import blank_words, chunks, gram_hashes
+from stockfeed.llm.text_arrays import blank_words, chunks, gram_hashes, slices
 
 
 @dataclass(frozen=True)
@@ -58,13 +58,6 @@ def gram_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
                 yield gram_hashes(hashes[a:b], b - a)[:b - a]
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
-    """The batches in smaller ones, since n-grams take several times the memory of their text."""
-    for batch in batches:
-        for start in range(0, len(batch), rows):
-            yield batch.slice(start, rows)
-
-
 def _texts(batch: pa.RecordBatch) -> list[str]:
     return [t or "" for t in batch["text"].to_pylist()]
 
@@ -73,7 +66,7 @@ def common_grams(docs: DataFrame, settings: JoinSettings) -> np.ndarray:
     """The n-grams found in many documents, most frequent last. Only those found twice in some
     slice of rows are counted, which any n-gram of a large share of the documents is."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in slices(batches):
             sets = list(gram_sets(_texts(batch), settings.words))
             grams, found = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0), np.zeros(0))
             yield pa.RecordBatch.from_arrays([pa.array(grams[found > 1].astype(np.uint64).view(np.int64)),
@@ -105,7 +98,7 @@ def signatures(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         known = common[by_hash]
         maybe = np.zeros(1 << 22, bool)
         maybe[known >> np.uint64(42)] = True
-        for batch in _slices(batches):
+        for batch in slices(batches):
             sizes, digests, firsts, sketches = [], [], [], []
             for grams in gram_sets(_texts(batch), settings.words):
                 sizes.append(len(grams))
@@ -135,7 +128,7 @@ def whole_sets(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in slices(batches):
             sets = [g.tobytes() for g in gram_sets(_texts(batch), settings.words)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], names=["doc", "grams"])
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from stockfeed.llm.pretokens import PieceCache
 from stockfeed.llm.storage import corpus_table
-from stockfeed.llm.text_arrays import LETTER, chunks, runs, unicode_classes
+from stockfeed.llm.text_arrays import LETTER, chunks, runs, slices, unicode_classes
 
 UNKNOWN = "und"
 LONGEST_GRAM = 4
@@ -147,7 +147,7 @@ def predict(docs: DataFrame, model: DataFrame, keep_text: bool = False) -> DataF
         known = LanguageModel(shared.value)
         width = len(known.langs)
         cache = PieceCache(lambda words: [known.word(w) for w in words], dtype=np.float32)
-        for batch in batches:
+        for batch in slices(batches):
             sums = np.zeros((batch.num_rows, max(1, width)))
             counts = np.zeros(batch.num_rows, np.int64)
             for chunk in chunks(_lowered(batch["text"])) if width else ():

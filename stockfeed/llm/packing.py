@@ -26,6 +26,7 @@ from tokenizers import Tokenizer
 
 from stockfeed.llm.pretokens import PieceCache, encode_texts
 from stockfeed.llm.storage import corpus_table, saved
+from stockfeed.llm.text_arrays import slices
 from stockfeed.llm.word_bpe import tokenizer_path
 
 
@@ -64,7 +65,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, settings: PackingSettings)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, specials = _encoder(tokenizer)
-        for batch in batches:
+        for batch in slices(batches):
             rows: list[tuple] = []
             texts = [t or "" for t in batch["text"].to_pylist()]
             for row, ids in enumerate(encode_texts(cache, texts, True, specials)):

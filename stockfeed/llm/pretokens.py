@@ -3,7 +3,8 @@ encodes every different piece once.
 
 ``word_runs`` finds the pieces of many texts with array operations. ``PieceCache`` keeps the
 ids of the pieces seen, by hash, so that encoding a corpus costs one lookup per different
-piece and batch; a full cache is emptied, which bounds its memory.
+piece and batch; a full cache is emptied, which bounds its memory. It is held in arrays, which
+take a fraction of the memory of a dictionary.
 """
 
 from __future__ import annotations
@@ -63,12 +64,13 @@ class PieceCache:
         self._empty()
 
     def _empty(self) -> None:
-        self.places: dict[int, int] = {}
+        self.hashes = np.zeros(0, np.uint64)  # sorted, with the place of each in ``places``
+        self.places = np.zeros(0, np.int64)
         self.ids = np.zeros(1 << 16, self.dtype)
         self.starts = np.zeros(1 << 16, np.int64)
         self.count = self.used = 0
 
-    def _add(self, hashes: list[int], found: list) -> None:
+    def _add(self, found: list) -> None:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for ids in found for i in ids), self.dtype, int(lengths.sum()))
         while self.used + len(flat) > len(self.ids):
@@ -77,7 +79,6 @@ class PieceCache:
             self.starts = np.concatenate((self.starts, np.zeros_like(self.starts)))
         self.ids[self.used:self.used + len(flat)] = flat
         self.starts[self.count + 1:self.count + len(found) + 1] = self.used + np.cumsum(lengths)
-        self.places.update(zip(hashes, range(self.count, self.count + len(found))))
         self.used += len(flat)
         self.count += len(found)
 
@@ -87,17 +88,20 @@ class PieceCache:
                                            return_index=True, return_inverse=True)
         if self.count > self.most:
             self._empty()
-        keys = hashes.tolist()
-        places = [self.places.get(k, -1) for k in keys]
-        new = [i for i, p in enumerate(places) if p < 0]
-        if new:
+        slots = np.searchsorted(self.hashes, hashes)
+        known = slots < len(self.hashes)
+        known[known] = self.hashes[slots[known]] == hashes[known]
+        places = np.zeros(len(hashes), np.int64)
+        places[known] = self.places[slots[known]]
+        new = np.flatnonzero(~known)
+        if len(new):
             at = first[new]
             words = [chunk.joined[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-            base = self.count
-            self._add([keys[i] for i in new], self.encode(words))
-            places = np.array(places, np.int64)
-            places[new] = np.arange(base, base + len(new))
-        return np.asarray(places, np.int64)[inverse]
+            places[new] = np.arange(self.count, self.count + len(new))
+            self._add(self.encode(words))
+            self.hashes = np.insert(self.hashes, slots[new], hashes[new])
+            self.places = np.insert(self.places, slots[new], places[new])
+        return places[inverse]
 
     def gather(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces one after another, and how many each piece has."""

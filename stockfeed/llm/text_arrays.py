@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 LETTER, NUMBER, SPACE, OTHER, BREAK = 1, 2, 3, 0, 4
@@ -81,6 +82,13 @@ def chunks(texts: list[str], most: int = CHUNK_CHARS) -> Iterator[Chunk]:
         start = end
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller ones, since what is made of a text takes several times its memory."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 _powers: dict[int, np.ndarray] = {}
 
 

@@ -7,6 +7,7 @@ import json
 import os
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 from stockfeed.llm import language_id, quality_rules, secrets, url_filter, word_bpe
 from stockfeed.llm.packing import PackingSettings, document_pieces, pack_documents
+from stockfeed.llm.pretokens import PieceCache, encode_texts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string"
 # Made-up texts with odd spacing, signs and scripts.
@@ -77,6 +79,20 @@ def test_pieces_hold_the_ids_of_the_library(docs):
     assert pieces == expected
 
 
+def test_a_cache_of_many_pieces_is_small():
+    words = ["".join(chr(97 + int(digit)) for digit in str(i)) for i in range(100_000)]
+    cache = PieceCache(lambda new: [[len(w), ord(w[0])] for w in new])
+    encode_texts(cache, ["a b c"], False, {})  # makes the tables that all caches share
+    texts = [" ".join(words[i:i + 10_000]) for i in range(0, len(words), 10_000)]
+    tracemalloc.start()
+    found = [i for ids in encode_texts(cache, [*texts, "a b"], False, {}) for i in ids.tolist()]
+    assert found == [x for w in [*words, "a", "b"] for x in (len(w), ord(w[0]))]
+    del found
+    taken = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert cache.count >= len(words) and taken < 60 * len(words)
+
+
 def test_languages_of_held_out_documents(spark, tables_dir):
     found = language_id.document_languages(spark, tables_dir).where("held_out")
     known = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "lang")
