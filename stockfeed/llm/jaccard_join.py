@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockfeed.llm.components import components
-from stockfeed.llm.storage import corpus_table, likely_rows, numbered_rows, saved
+from stockfeed.llm.storage import corpus_table, likely_rows, numbered_rows, other_rows, saved
 from stockfeed.llm.text_arrays import blank_words, chunks, gram_hashes, slices
 
 
@@ -34,7 +34,7 @@ class JoinSettings:
     most_common   how many such n-grams are told apart (they are broadcast, 16 bytes each)
     region_rows   regions of up to so many documents are joined pair by pair
     pivot_rounds  rounds of new pivots for larger regions before they are, too
-    sketch_bits   length of the sketches that rule out most pairs; a multiple of 64
+    sketch_bits   least length of the sketches that rule out most pairs; a multiple of 64
     """
 
     words: int = 4
@@ -87,7 +87,8 @@ def signatures(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """doc_id, n_shingles, a digest of the set, its first n-grams in order of rarity, and a sketch.
 
     Each n-gram flips one bit of the sketch. So two sketches differ in no more bits than the sets
-    differ in n-grams, which rules out unlike sets without a look at them.
+    differ in n-grams, which rules out unlike sets without a look at them. A sketch is doubled in
+    length until it has a bit for each n-gram, since those of large sets would all look alike.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(common_grams(docs, settings))
@@ -103,7 +104,10 @@ def signatures(docs: DataFrame, settings: JoinSettings) -> DataFrame:
             for grams in gram_sets(_texts(batch), settings.words):
                 sizes.append(len(grams))
                 digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
-                odd = np.bincount((grams % np.uint64(settings.sketch_bits)).astype(np.int64), minlength=settings.sketch_bits) & 1
+                bits = settings.sketch_bits
+                while bits < len(grams):
+                    bits *= 2
+                odd = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
                 sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                 doubtful = np.flatnonzero(maybe[grams >> np.uint64(42)])
                 if len(doubtful):
@@ -162,9 +166,17 @@ def _possible(settings: JoinSettings, one: str, other: str) -> Column:
     return 100 * shared >= settings.percent * (n + m - shared)
 
 
+def _folded(sketch: str, words: str) -> str:
+    """The sketch as it would be with a length of ``words`` 64-bit numbers, if it is longer."""
+    parts = f"sequence(0, size({sketch}) div {words} - 1)"
+    fold = f"(sum, k) -> zip_with(sum, slice({sketch}, k * {words} + 1, {words}), (p, q) -> p ^ q)"
+    return f"if(size({sketch}) <= {words}, {sketch}, aggregate({parts}, array_repeat(0L, {words}), {fold}))"
+
+
 def _alike(settings: JoinSettings, one: str, other: str, sizes: str) -> Column:
     """Whether two sketches leave it open that their sets, of ``sizes`` n-grams together, are similar."""
-    bits = f"aggregate(zip_with({one}, {other}, (p, q) -> bit_count(p ^ q)), 0, (total, k) -> total + k)"
+    x, y = _folded(one, f"size({other})"), _folded(other, f"size({one})")
+    bits = f"aggregate(zip_with({x}, {y}, (p, q) -> bit_count(p ^ q)), 0, (total, k) -> total + k)"
     return F.expr(f"{100 + settings.percent} * {bits} <= {100 - settings.percent} * ({sizes})")
 
 
@@ -199,7 +211,9 @@ def region_components(regions: DataFrame, docs: DataFrame, signed: DataFrame, se
                     .select(F.col("doc").alias("a"), F.col("p.doc").alias("b"), "n", F.col("p.n").alias("m")))
         members = active.where(small)
         if rounds:  # these regions may be large, so their pairs are ruled out before any is shuffled
-            members = members.join(_sketches_of(signed, members.select("doc"), "doc"), "doc")
+            # A document is in many regions, so its sketch goes along in its shortest form.
+            short = F.expr(_folded("sketch", str(settings.sketch_bits // 64)))
+            members = members.join(_sketches_of(signed, members.select("doc"), "doc").withColumn("sketch", short), "doc")
         x, y = members.alias("x"), members.alias("y")
         # Members linked to a common document already are in one component; at unlike distances
         # from the region's last pivot they can't be linked.
@@ -237,6 +251,16 @@ def region_components(regions: DataFrame, docs: DataFrame, signed: DataFrame, se
             return part
 
 
+def _first_copies(signed: DataFrame, copies: DataFrame) -> DataFrame:
+    """The documents that ``copies`` names as the first of their text. Only those that may be later
+    copies are looked up there, since the n-grams of all would have to be shuffled for it."""
+    later = saved(signed.select("doc_id", "digest").join(copies, "digest").where("doc_id <> copy_of").select("doc_id"),
+                  "later_copies")
+    # Not a semi-join, which Spark would do first, over all documents.
+    looked_up = likely_rows(signed, later).join(copies.select(F.col("copy_of").alias("doc_id")).distinct(), "doc_id")
+    return other_rows(signed, later).where("doc_id is not null").unionByName(looked_up)
+
+
 def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of every row.
 
@@ -246,7 +270,7 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     docs = docs.select("doc_id", "text")
     signed = saved(signatures(docs, settings), "signatures")
     copies = saved(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("copy_of")), "copies")
-    distinct = signed.join(copies.select(F.col("copy_of").alias("doc_id")), "doc_id", "left_semi")
+    distinct = _first_copies(signed, copies)
     grams = distinct.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"),
                             F.posexplode("first").alias("pos", "region"))
     shared = grams.groupBy("region").agg(F.count("*").alias("size")).where("size > 1").select("region")

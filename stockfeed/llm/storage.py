@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockfeed.session import work_path
@@ -28,16 +28,28 @@ def numbered_rows(docs: DataFrame) -> DataFrame:
     return saved(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered")
 
 
-def likely_rows(docs: DataFrame, ids: DataFrame, bits: int = 26) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``ids`` (one column), and perhaps a few more.
+def _marked(docs: DataFrame, ids: DataFrame, bits: int, how: str) -> tuple[DataFrame, Column]:
+    """``docs`` (as ``d``) joined with a map of ``ids``, and whether a row's doc_id is marked there.
 
-    The ids set bits in a map of fixed size, which is broadcast as at most 2^(bits - 6) words, so
-    the texts of all other documents needn't be shuffled to be left out.
+    The ids set bits in a map of fixed size, which is broadcast as at most 2^(bits - 6) words.
     """
     slot = f"pmod(xxhash64({{}}), {1 << bits}L)"
     marks = (ids.toDF("id").selectExpr(slot.format("id") + " as slot")
              .selectExpr("slot div 64 as word", "shiftleft(1L, cast(slot % 64 as int)) as bit")
              .groupBy("word").agg(F.bit_or("bit").alias("marks")))
     here = slot.format("doc_id")
-    found = docs.alias("d").join(F.broadcast(marks), F.expr(f"{here} div 64 = word"))
-    return found.where(f"getbit(marks, cast({here} % 64 as int)) = 1").select("d.*")
+    found = docs.alias("d").join(F.broadcast(marks), F.expr(f"{here} div 64 = word"), how)
+    return found, F.expr(f"getbit(marks, cast({here} % 64 as int)) = 1")
+
+
+def likely_rows(docs: DataFrame, ids: DataFrame, bits: int = 26) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids`` (one column), and perhaps a few more. The
+    texts of all other documents needn't be shuffled to be left out."""
+    found, marked = _marked(docs, ids, bits, "inner")
+    return found.where(marked).select("d.*")
+
+
+def other_rows(docs: DataFrame, ids: DataFrame, bits: int = 26) -> DataFrame:
+    """The rows that ``likely_rows`` leaves out: none has its doc_id in ``ids``."""
+    found, marked = _marked(docs, ids, bits, "left")
+    return found.where(~F.coalesce(marked, F.lit(False))).select("d.*")

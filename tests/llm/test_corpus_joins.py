@@ -8,7 +8,8 @@ import numpy as np
 
 from stockfeed.llm.chat_format import link_quotations
 from stockfeed.llm.components import components
-from stockfeed.llm.jaccard_join import JoinSettings, similar_groups, without_near_duplicates
+from stockfeed.llm.jaccard_join import (JoinSettings, _not_ruled_out, signatures, similar_groups,
+                                        without_near_duplicates)
 from stockfeed.llm.substring_dedup import chain, shared_passages, without_repeats
 from stockfeed.llm.topk_search import SearchSettings, scaled, top_k
 
@@ -64,6 +65,18 @@ def test_near_copies_equal_brute_force(spark):
     assert without_near_duplicates(spark, rows, "").columns == rows.columns
 
 
+def test_sketches_of_large_sets_rule_out_unlike_ones_only(spark):
+    def text(first: int, last: int) -> str:
+        return " ".join(f"w{i}" for i in range(first, last))
+
+    # Half of the n-grams of 1 and 2 are shared. 3 and 4 are similar, with sketches of unlike lengths.
+    texts = {1: text(0, 9000), 2: text(3000, 12000), 3: text(0, 2000), 4: text(0, 2100)}
+    signed = signatures(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), JoinSettings()).cache()
+    size = {r["doc_id"]: r["n_shingles"] for r in signed.collect()}
+    pairs = spark.createDataFrame([(a, b, size[a], size[b]) for a, b in ((1, 2), (3, 4), (1, 3))], "a long, b long, n long, m long")
+    assert [tuple(r)[:2] for r in _not_ruled_out(pairs, signed, JoinSettings()).collect()] == [(3, 4)]
+
+
 def test_missing_and_repeated_ids_lose_no_document_and_keep_no_copy(spark):
     dice = random.Random(4)
     a, b, c, d, shared = (" ".join(f"y{dice.randrange(10**6)}" for _ in range(90)) for _ in range(5))
