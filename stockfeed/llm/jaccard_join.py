@@ -35,6 +35,7 @@ class JoinSettings:
     region_rows   regions of up to so many documents are joined pair by pair
     pivot_rounds  rounds of new pivots for larger regions before they are, too
     sketch_bits   least length of the sketches that rule out most pairs; a multiple of 64
+    batch_rows    texts, or pairs of n-gram sets, that a worker gets at once
     """
 
     words: int = 4
@@ -44,6 +45,7 @@ class JoinSettings:
     region_rows: int = 2
     pivot_rounds: int = 2
     sketch_bits: int = 2048
+    batch_rows: int = 1000
 
 
 def gram_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
@@ -144,7 +146,7 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     kind = pairs.schema["a"].dataType.simpleString()
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes = []
             for x, y in zip(batch["x"], batch["y"]):
                 both = np.concatenate((np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)))
@@ -228,8 +230,8 @@ def region_components(regions: DataFrame, docs: DataFrame, signed: DataFrame, se
         sizes = saved(_not_ruled_out(candidates, signed, settings), "pairs")
         # Few documents are left to compare, so their sets are built again rather than kept for all.
         used = sizes.select("a").unionAll(sizes.select("b"))
-        sets = saved(whole_sets(likely_rows(docs, used), settings), "sets")
-        found = saved(compared(sizes.select("a", "b"), sets).join(sizes, ["a", "b"]), "compared")
+        sets = saved(whole_sets(likely_rows(docs, used), settings), "sets", settings.batch_rows)
+        found = saved(compared(sizes.select("a", "b"), sets).join(sizes, ["a", "b"]), "compared", settings.batch_rows)
         new = found.where(near).select("a", "b")
         links = new if links is None else links.unionByName(new)
 
@@ -268,7 +270,7 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     blank texts have no n-grams and link with nothing. Only doc_id and text are read.
     """
     docs = docs.select("doc_id", "text")
-    signed = saved(signatures(docs, settings), "signatures")
+    signed = saved(signatures(docs, settings), "signatures", settings.batch_rows)
     copies = saved(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("copy_of")), "copies")
     distinct = _first_copies(signed, copies)
     grams = distinct.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"),

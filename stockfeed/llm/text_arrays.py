@@ -8,6 +8,7 @@ are joined by a lone surrogate, which valid text can't contain.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -82,11 +83,22 @@ def chunks(texts: list[str], most: int = CHUNK_CHARS) -> Iterator[Chunk]:
         start = end
 
 
+def return_freed_memory() -> None:
+    """Give memory that is no longer used back to the system. Python workers outlive their tasks,
+    and the C library would keep it for them beside the memory of the next stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
-    """The batches in smaller ones, since what is made of a text takes several times its memory."""
+    """The batches in smaller ones, since what is made of a text takes several times its memory.
+    What was freed meanwhile is returned after each."""
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.slice(start, rows)
+            return_freed_memory()
 
 
 _powers: dict[int, np.ndarray] = {}
