@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockfeed.llm.components import components
-from stockfeed.llm.storage import corpus_table, likely_rows, numbered_rows, other_rows, saved
+from stockfeed.llm.storage import corpus_table, likely_rows, numbered_rows, other_rows, saved, saved_alone
 from stockfeed.llm.text_arrays import blank_words, chunks, gram_hashes, slices
 
 
@@ -194,6 +194,15 @@ def _not_ruled_out(pairs: DataFrame, signed: DataFrame, settings: JoinSettings)
             .where(_alike(settings, "x", "y", "n + m")).select("a", "b", "n", "m"))
 
 
+def _measured(candidates: DataFrame, docs: DataFrame, signed: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The candidates (a, b, n, m) that sketches don't rule out, with ``shared``."""
+    sizes = saved(_not_ruled_out(saved(candidates, "candidates"), signed, settings), "pairs")
+    # Few documents are left to compare, so their sets are built again rather than kept for all.
+    used = sizes.select("a").unionAll(sizes.select("b"))
+    sets = saved(whole_sets(likely_rows(docs, used), settings), "sets", settings.batch_rows)
+    return compared(sizes.select("a", "b"), sets).join(sizes, ["a", "b"])
+
+
 def region_components(regions: DataFrame, docs: DataFrame, signed: DataFrame, settings: JoinSettings) -> DataFrame:
     """The components (doc, component) of all documents within the threshold that share a region.
 
@@ -226,12 +235,8 @@ def region_components(regions: DataFrame, docs: DataFrame, signed: DataFrame, se
                 .where(_possible(settings, "x.", "y."))
                 .where(_alike(settings, "x.sketch", "y.sketch", "x.n + y.n") if rounds else F.lit(True))
                 .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"), F.col("x.n").alias("n"), F.col("y.n").alias("m")))
-        candidates = saved(to_pivot.unionByName(each).distinct(), "candidates")
-        sizes = saved(_not_ruled_out(candidates, signed, settings), "pairs")
-        # Few documents are left to compare, so their sets are built again rather than kept for all.
-        used = sizes.select("a").unionAll(sizes.select("b"))
-        sets = saved(whole_sets(likely_rows(docs, used), settings), "sets", settings.batch_rows)
-        found = saved(compared(sizes.select("a", "b"), sets).join(sizes, ["a", "b"]), "compared", settings.batch_rows)
+        candidates = to_pivot.unionByName(each).distinct()
+        found = saved_alone(lambda: _measured(candidates, docs, signed, settings), "compared", settings.batch_rows)
         new = found.where(near).select("a", "b")
         links = new if links is None else links.unionByName(new)
 
@@ -291,6 +296,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """One document of each group of near copies: the one with the smallest id. Groups are those
     of five-word n-grams with a similarity of 0.8 or more. Ids may be missing or repeated."""
     rows = numbered_rows(docs)
-    groups = similar_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"), JoinSettings(words=5, percent=80))
+    texts, settings = rows.select(F.col("row").alias("doc_id"), "doc.text"), JoinSettings(words=5, percent=80)
+    groups = saved_alone(lambda: similar_groups(texts, settings), "similar_groups")
     kept = groups.where("component_id = doc_id").select(F.col("doc_id").alias("row"))
     return rows.join(kept, "row", "left_semi").select("doc.*")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockfeed.llm.storage import corpus_table, likely_rows, numbered_rows, saved
+from stockfeed.llm.storage import corpus_table, likely_rows, numbered_rows, saved, saved_alone
 from stockfeed.llm.text_arrays import blank_words, chunks, gram_hashes, mix, runs
 
 
@@ -370,8 +370,8 @@ def shared_passages(docs: DataFrame, settings: PassageSettings = PassageSettings
     Only doc_id and text are read.
     """
     table = saved(seed_table(docs, settings), "seeds")
-    matches = saved(first_matches(table), "matches")
-    found = saved(aligned(docs, matches, settings).distinct(), "passages")
+    matches = saved_alone(lambda: first_matches(table), "matches")
+    found = saved_alone(lambda: aligned(docs, matches, settings).distinct(), "passages")
     ranges = saved(stretches(table, matches, uncovered(matches, found, settings), settings), "stretches")
     whole = whole_matches(docs, ranges, settings)
     # These matches are up to their own length apart, which may not cost as much as one is worth.
@@ -434,7 +434,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Documents with every repeated passage left only where it comes first. Documents of which
     nothing remains go; ``n_chars`` is brought up to date. Ids may be missing or repeated."""
     rows, names = numbered_rows(docs), docs.columns
-    spans = (shared_passages(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "number")
+    texts = rows.select(F.col("row").alias("doc_id"), "doc.text")
+    spans = (saved_alone(lambda: shared_passages(texts), "shared_passages").withColumnRenamed("doc_id", "number")
              .groupBy("number").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import corpus_pipeline
+from stockfeed.llm import storage
+from stockfeed.llm.substring_dedup import without_repeats
 
 EXTRA = {"row": 7, "word": 8, "marks": 9, "number": 10, "spans": 11}
 
@@ -36,3 +39,24 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     assert left["secrets"][103].text.endswith(" [secret]")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(left["secrets"])
+
+
+def test_only_the_result_stays_of_a_step_with_intermediate_tables(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(storage, "work_path", lambda spark, *parts: str(tmp_path / parts[-1]))
+
+    def total():
+        part = storage.saved(spark.range(10).repartition(3, "id"), "part")
+        return storage.saved_alone(lambda: storage.saved(part.where("id > 4"), "inner"), "outer").groupBy().sum("id")
+
+    assert storage.saved_alone(total, "total").first()[0] == 35
+    assert os.listdir(tmp_path) == ["total"]
+
+
+def test_cutting_repeats_leaves_no_copies_of_words(spark, monkeypatch, tmp_path):
+    folders = []
+    monkeypatch.setattr(storage, "work_path", lambda spark, *parts: folders.append(tmp_path / f"{len(folders)}-{parts[-1]}") or str(folders[-1]))
+    passage = " ".join(f"word{k}" for k in range(80))
+    docs = spark.createDataFrame([(1, passage, 0), (2, f"{passage} more", 0)], "doc_id long, text string, n_chars long")
+    left = without_repeats(spark, docs, str(tmp_path)).collect()
+    assert {r.doc_id: r.text for r in left} == {1: passage, 2: "more"}
+    assert {f.name.split("-")[1] for f in folders if f.exists()} == {"numbered", "shared_passages"}
