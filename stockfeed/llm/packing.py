@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from stockfeed.llm.pretokens import PieceCache, encode_texts
 from stockfeed.llm.storage import corpus_table, saved
 from stockfeed.llm.text_arrays import slices
-from stockfeed.llm.word_bpe import tokenizer_path
+from stockfeed.llm.word_bpe import byte_letters, tokenizer_path
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,29 @@ class PackingSettings:
     slack: int = 1
 
 
+class PieceEncoder:
+    """Encodes single pieces of texts with a byte-level tokenizer.
+
+    Merging is done by the tokenizer's model alone. Most of a full call goes into finding pieces and
+    their places, but these are pieces already. Unicode versions sort letters beyond Cyrillic
+    differently, so the tokenizer itself looks whether to part pieces that have any.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.letters = dict(enumerate(byte_letters()))
+        self.limit = "\u0530" if tokenizer.normalizer is None else ""
+
+    def __call__(self, pieces: list[str]) -> list[list[int]]:
+        merge, letters, limit = self.model.tokenize, self.letters, self.limit
+        found = [[t.id for t in merge(p.encode().decode("latin-1").translate(letters))] if max(p) < limit else None
+                 for p in pieces]
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        for i, e in zip(rest, self.tokenizer.encode_batch_fast([pieces[i] for i in rest], add_special_tokens=False)):
+            found[i] = e.ids
+        return found
+
+
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> tuple[PieceCache, dict[str, int]]:
     """The tokenizer with the pieces seen so far, and its special tokens. A Python worker keeps
@@ -55,7 +78,7 @@ def _encoder(tokenizer: str) -> tuple[PieceCache, dict[str, int]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only take memory
     model = Tokenizer.from_file(tokenizer)
     specials = {t.content: i for i, t in model.get_added_tokens_decoder().items()}
-    return PieceCache(lambda words: [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)]), specials
+    return PieceCache(PieceEncoder(model)), specials
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, settings: PackingSettings) -> DataFrame:

@@ -3,14 +3,16 @@ encodes every different piece once.
 
 ``word_runs`` finds the pieces of many texts with array operations. ``PieceCache`` keeps the
 ids of the pieces seen, by hash, so that encoding a corpus costs one lookup per different
-piece and batch; a full cache is emptied, which bounds its memory. It is held in arrays, which
-take a fraction of the memory of a dictionary.
+piece and batch. Most different pieces of a corpus occur once, so a full cache keeps those it was
+asked for again, which bounds its memory. It is held in arrays, which take a fraction of the memory
+of a dictionary.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
@@ -68,37 +70,48 @@ class PieceCache:
         self.places = np.zeros(0, np.int64)
         self.ids = np.zeros(1 << 16, self.dtype)
         self.starts = np.zeros(1 << 16, np.int64)
+        self.again = np.zeros(self.most + 1, bool)  # by place: whether a piece was looked up again
         self.count = self.used = 0
 
-    def _add(self, found: list) -> None:
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), self.dtype, int(lengths.sum()))
+    def _make_room(self) -> None:
+        """Forget the pieces that weren't looked up again, or all if most were."""
+        kept = self.again[np.minimum(self.places, self.most)]
+        hashes, (flat, lengths) = self.hashes[kept], self.gather(self.places[kept])
+        self._empty()
+        if len(hashes) <= self.most // 2:
+            self._add(flat, lengths)
+            self.hashes, self.places = hashes, np.arange(len(hashes))
+
+    def _add(self, flat: np.ndarray, lengths: np.ndarray) -> None:
         while self.used + len(flat) > len(self.ids):
             self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        while self.count + len(found) + 1 > len(self.starts):
+        while self.count + len(lengths) + 1 > len(self.starts):
             self.starts = np.concatenate((self.starts, np.zeros_like(self.starts)))
         self.ids[self.used:self.used + len(flat)] = flat
-        self.starts[self.count + 1:self.count + len(found) + 1] = self.used + np.cumsum(lengths)
+        self.starts[self.count + 1:self.count + len(lengths) + 1] = self.used + np.cumsum(lengths)
         self.used += len(flat)
-        self.count += len(found)
+        self.count += len(lengths)
 
     def lookup(self, chunk: Chunk, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The place in the cache of each piece of a chunk; new pieces are encoded first."""
         hashes, first, inverse = np.unique(run_hashes(chunk.codes, starts, ends),
                                            return_index=True, return_inverse=True)
         if self.count > self.most:
-            self._empty()
+            self._make_room()
         slots = np.searchsorted(self.hashes, hashes)
         known = slots < len(self.hashes)
         known[known] = self.hashes[slots[known]] == hashes[known]
         places = np.zeros(len(hashes), np.int64)
         places[known] = self.places[slots[known]]
+        self.again[np.minimum(places[known], self.most)] = True
         new = np.flatnonzero(~known)
         if len(new):
             at = first[new]
             words = [chunk.joined[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
             places[new] = np.arange(self.count, self.count + len(new))
-            self._add(self.encode(words))
+            found = self.encode(words)
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            self._add(np.fromiter(chain.from_iterable(found), self.dtype, int(lengths.sum())), lengths)
             self.hashes = np.insert(self.hashes, slots[new], hashes[new])
             self.places = np.insert(self.places, slots[new], places[new])
         return places[inverse]

@@ -93,6 +93,15 @@ def test_a_cache_of_many_pieces_is_small():
     assert cache.count >= len(words) and taken < 60 * len(words)
 
 
+def test_a_full_cache_keeps_the_pieces_in_use():
+    asked = []
+    cache = PieceCache(lambda new: (asked.extend(new), [[len(w), ord(w[0])] for w in new])[1], most=50)
+    for i in range(40):
+        ids = encode_texts(cache, [f"often used {'x' * (i + 1)} " + " ".join("y" * (i * 9 + k + 1) for k in range(9))], False, {})[0]
+        assert ids.tolist() == [5, ord("o"), 4, ord("u"), i + 1, ord("x"), *(n for k in range(9) for n in (i * 9 + k + 1, ord("y")))]
+    assert asked.count("often") == asked.count("used") == 1
+
+
 def test_languages_of_held_out_documents(spark, tables_dir):
     found = language_id.document_languages(spark, tables_dir).where("held_out")
     known = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "lang")
